@@ -339,3 +339,13 @@ def priority_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Products listed more than once, or with different tags, in a priority month."""
     from ..operators.quality import priority_conflicts as conflicts
     return conflicts(Tables(spark, root).priority)
+
+
+def match_quality_review(spark: SparkSession, root: str) -> DataFrame:
+    """Size in base units, pack counts and shared words of every search
+    listing against the own product it was searched for, with a verdict."""
+    from ..operators.review import review_matches
+    t = Tables(spark, root)
+    pairs = _listings(t).join(t.products.select("product_id", "product_name"), "product_id").select(
+        "product_id", "listing_id", "product_name", "name", "snapshot_day")
+    return review_matches(pairs)

@@ -193,3 +193,8 @@ def top_discounts(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     order = [F.col("discount").desc(), F.col("competitor_id").asc(), F.col("category").asc_nulls_first()]
     return ranking.top_k_per_group(latest, ["source"], order, k).select(
         "source", "rank", "competitor_id", "product", "category", "discount", "sale_price", "normal_price")
+
+
+def sold_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Units each shop listing is expected to sell next week, from its sold labels."""
+    return history.sold_forecast(_prices(Tables(spark, root)))
