@@ -9,8 +9,13 @@ the entries of B found in A, and
     score = floor(100 * hits / (0.01 + max(|A|, |B|)) / 2)
 
 which runs from 0 to 99 and is symmetric. It is neither Jaccard nor Dice.
-Everything stays in the JVM: regular expressions and higher-order array
-functions, no Python UDF.
+
+``hits`` is counted without comparing every pair of entries: the distinct
+trigrams the names share come from ``array_intersect``, and one lookahead
+pattern made of them counts, in each normalized name, every position where
+a shared trigram starts, which is that name's entries found in the other.
+Everything stays in the JVM: regular expressions and array functions, no
+Python UDF.
 """
 
 from __future__ import annotations
@@ -44,8 +49,8 @@ def normalized_for_trigrams(name: Column, stop_words=STOP_WORDS + HOUSE_BRANDS,
                             retailer_words=RETAILER_WORDS) -> Column:
     """The text whose trigrams are compared."""
     s = F.lower(name)
-    s = F.regexp_replace(s, "(?i)" + _word_pattern(stop_words), "")
-    pattern = "(?i)" + _word_pattern(retailer_words)
+    s = F.regexp_replace(s, _word_pattern(stop_words), "")
+    pattern = _word_pattern(retailer_words)
     pos = F.regexp_instr(s, F.lit(pattern))
     word = F.regexp_extract(s, pattern, 1)
     spliced = F.concat(
@@ -62,18 +67,26 @@ def trigrams(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)(?=(.{3}))"), 1)
 
 
-def trigram_score(a: Column, b: Column) -> Column:
-    """Score two trigram arrays; null when either is null."""
-    hits = F.size(F.filter(a, lambda x: F.array_contains(b, x))) + F.size(
-        F.filter(b, lambda x: F.array_contains(a, x)))
-    longest = F.greatest(F.size(a), F.size(b))
-    raw = F.floor(F.lit(100.0) * hits / (F.lit(0.01) + longest) / F.lit(2.0))
-    return F.when(a.isNotNull() & b.isNotNull(), raw.cast("int"))
+_REGEX_SPECIALS = r"([\\^$.|?*+()\[\]{}])"
+_SEP = "\u0001"
+
+
+def score_normalized(sa: Column, sb: Column) -> Column:
+    """Score two normalized names; null when either is null."""
+    ga, gb = trigrams(sa), trigrams(sb)
+    common = F.array_intersect(ga, gb)
+    escaped = F.regexp_replace(F.array_join(common, _SEP), _REGEX_SPECIALS, r"\\$1")
+    starts = F.concat(F.lit("(?s)(?=("), F.translate(escaped, _SEP, "|"), F.lit("))"))
+    shared = F.size(common) > 0
+    hits_a = F.when(shared, F.size(F.regexp_extract_all(sa, starts, 1))).otherwise(F.lit(0))
+    hits_b = F.when(shared, F.size(F.regexp_extract_all(sb, starts, 1))).otherwise(F.lit(0))
+    longest = F.greatest(F.size(ga), F.size(gb))
+    raw = F.floor(F.lit(100.0) * (hits_a + hits_b) / (F.lit(0.01) + longest) / F.lit(2.0))
+    return F.when(sa.isNotNull() & sb.isNotNull(), raw.cast("int"))
 
 
 def name_similarity(left: Column, right: Column, stop_words=STOP_WORDS + HOUSE_BRANDS,
                     retailer_words=RETAILER_WORDS) -> Column:
     """Similarity of two names from 0 to 99; null when either name is null."""
-    a = trigrams(normalized_for_trigrams(left, stop_words, retailer_words))
-    b = trigrams(normalized_for_trigrams(right, stop_words, retailer_words))
-    return trigram_score(a, b)
+    return score_normalized(normalized_for_trigrams(left, stop_words, retailer_words),
+                            normalized_for_trigrams(right, stop_words, retailer_words))

@@ -17,16 +17,32 @@ from ..operators.graph import connected_components
 from ..plans import price_check as pc
 from ..sources import details as det
 from ..sources import search
-from .common import Tables, default_as_of
+from ..session import materialize
+from .common import Tables, day_window, default_as_of, fetch_days, latest_nonempty_rows
 
 
 def _listings(t: Tables) -> DataFrame:
     return search.search_listings(t.search_responses)
 
 
+def _latest_listings(t: Tables) -> DataFrame:
+    """Search listings of the latest snapshot day, parsing only that day's bodies.
+
+    A listing's snapshot day is its response's fetch day, so the latest day is
+    found by trying fetch days newest first on their own rows.
+    """
+    raw = t.search_responses
+
+    def of_day(day):
+        return search.search_listings(raw.filter(day_window("fetched_at", day)))
+
+    rows = latest_nonempty_rows(fetch_days(raw), of_day)
+    return rows if rows is not None else search.search_listings(raw.filter(F.lit(False)))
+
+
 def _matches(t: Tables, as_of=None) -> DataFrame:
     as_of = as_of or default_as_of(t)
-    return pc.price_matches(_listings(t), t.costs, t.products, t.priority, as_of)
+    return pc.price_matches(_latest_listings(t), t.costs, t.products, t.priority, as_of)
 
 
 def _shortlist(t: Tables, as_of=None) -> DataFrame:
@@ -37,8 +53,20 @@ def _offers(t: Tables, as_of=None) -> DataFrame:
     return pc.stock_offers(t.detail_responses, _shortlist(t, as_of))
 
 
+def _latest_offers(t: Tables, as_of=None) -> DataFrame:
+    """Stock offers of the latest offer day, parsing only that day's detail bodies."""
+    shortlist = materialize(_shortlist(t, as_of))
+    raw = t.detail_responses
+
+    def of_day(day):
+        return pc.stock_offers(raw.filter(day_window("fetched_at", day)), shortlist)
+
+    rows = latest_nonempty_rows(fetch_days(raw), of_day)
+    return rows if rows is not None else pc.stock_offers(raw.filter(F.lit(False)), shortlist)
+
+
 def _report(t: Tables, as_of=None) -> DataFrame:
-    return pc.undercut_report(_offers(t, as_of), t.products)
+    return pc.undercut_report(_latest_offers(t, as_of), t.products)
 
 
 # Stages -------------------------------------------------------------------
@@ -207,14 +235,13 @@ def current_costs(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Search listings of the latest snapshot day."""
-    return snapshots.latest_snapshot(_listings(Tables(spark, root))).select(
-        "product_id", "listing_id", "fetched_at", "snapshot_day")
+    return _latest_listings(Tables(spark, root)).select("product_id", "listing_id", "fetched_at", "snapshot_day")
 
 
 def below_cost(spark: SparkSession, root: str) -> DataFrame:
     """Latest-day listings priced below the run day's rounded cost."""
     t = Tables(spark, root)
-    latest = snapshots.latest_snapshot(_listings(t)).withColumn("price", normalize_price("price"))
+    latest = _latest_listings(t).withColumn("price", normalize_price("price"))
     return joins.below_cost(latest, t.costs, default_as_of(t)).select("product_id", "listing_id", "price", "cogs")
 
 
@@ -244,7 +271,7 @@ def score_pairs(spark: SparkSession, root: str) -> DataFrame:
 def unit_price_gap(spark: SparkSession, root: str) -> DataFrame:
     """Gap between the run day's cost and each latest-day listing's per-item price."""
     t = Tables(spark, root)
-    latest = snapshots.latest_snapshot(_listings(t)).withColumn("price", normalize_price("price"))
+    latest = _latest_listings(t).withColumn("price", normalize_price("price"))
     costed = latest.join(snapshots.current_costs(t.costs, default_as_of(t)), "product_id")
     packs = F.coalesce(pack_count("name"), F.lit(1))
     per_item = F.when(packs != 0, F.col("price").cast("double") / packs)
@@ -262,7 +289,7 @@ def listing_search_rank(spark: SparkSession, root: str) -> DataFrame:
 
 def cheapest_offer_per_product(spark: SparkSession, root: str) -> DataFrame:
     """The lowest-priced in-stock offer of each product on the latest day."""
-    offers = filters.in_stock(snapshots.latest_snapshot(_offers(Tables(spark, root))))
+    offers = filters.in_stock(_latest_offers(Tables(spark, root)))
     best = F.min(F.when(F.col("price").isNotNull(),
                         F.struct("price", "url", "name", "stock", "cogs"))).alias("best")
     return offers.groupBy("product_id").agg(best, F.count("*").alias("offers")).select(

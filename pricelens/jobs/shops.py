@@ -12,7 +12,7 @@ from ..operators.graph import connected_components
 from ..operators.pairs import similar_pairs
 from ..plans import shop_prices as sp
 from ..sources import shops as src
-from .common import Tables
+from .common import Tables, latest_nonempty_rows
 
 
 def _prices(t: Tables) -> DataFrame:
@@ -20,7 +20,27 @@ def _prices(t: Tables) -> DataFrame:
 
 
 def _latest_prices(t: Tables) -> DataFrame:
-    return snapshots.latest_snapshot(_prices(t), "date_key")
+    """Shop prices of the latest snapshot day, parsing only that day's runs.
+
+    A row's day is its run's start day. Run starts come from the fetch times
+    alone (no body is read); the runs of the newest start day are then
+    rebuilt from their own rows, trying older days only if none gives a row.
+    The rows found are checkpointed, since reports read them more than once.
+    """
+    sc, pg = t.showcase_responses, t.shop_page_responses
+    starts = sp.run_starts(sc, pg).withColumn("day", F.to_date("date"))
+    days = [r[0] for r in starts.select("day").distinct().orderBy(F.desc("day")).collect() if r[0] is not None]
+
+    def of_day(day):
+        runs = starts.filter(F.col("day") == F.lit(day)).select("shop_id", "run_id")
+        since = F.col("fetched_at") >= F.lit(day)
+        return sp.shop_prices(t.shops, sc.filter(since).join(runs, ["shop_id", "run_id"], "left_semi"),
+                              pg.filter(since).join(runs, ["shop_id", "run_id"], "left_semi"))
+
+    rows = latest_nonempty_rows(days, of_day)
+    if rows is None:
+        return _prices(t).filter(F.lit(False))
+    return snapshots.latest_snapshot(rows, "date_key")
 
 
 def shop_prices(spark: SparkSession, root: str) -> DataFrame:

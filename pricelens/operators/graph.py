@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, materialize
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
@@ -31,16 +31,16 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
         F.col("a").isNotNull() & F.col("b").isNotNull())
     sym = both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    sym = sym.checkpoint()
+    sym = materialize(sym)
     labels = sym.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
-    labels = labels.checkpoint()
+    labels = materialize(labels)
     for _ in range(max_rounds):
         spread = sym.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(
             F.min("label").alias("nb"))
         updated = labels.join(spread.withColumnRenamed("a", "node"), "node", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("nb"), F.col("label"))).alias("label"),
             (F.col("nb") < F.col("label")).alias("_changed"))
-        updated = updated.checkpoint()
+        updated = materialize(updated)
         changed = updated.filter(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.similarity import normalized_for_trigrams, trigram_score, trigrams
+from ..functions.similarity import normalized_for_trigrams, score_normalized, trigrams
+from ..session import materialize
 
 
 def prefix_share(min_score: int) -> float:
@@ -39,25 +40,25 @@ def similar_pairs(names: DataFrame, id_col: str, name_col: str, block_cols: list
     all name pairs of the two ids.
     """
     missing = prefix_share(min_score)
-    base = names.select(*block_cols, F.col(id_col).alias("id"), F.col(name_col).alias("name")).distinct()
-    grams = base.withColumn("grams", trigrams(normalized_for_trigrams(F.col("name"))))
-    grams = grams.filter(F.size("grams") > 0)
-    entries = grams.select(*block_cols, "id", "name", F.size("grams").alias("n"), F.explode("grams").alias("g"))
-    per_name = entries.groupBy(*block_cols, "id", "name", "n", "g").agg(F.count("*").alias("m"))
+    # Each name is normalized once; the table is read four times below, so it
+    # is checkpointed in the shared folder rather than recomputed each time.
+    base = (names.select(*block_cols, F.col(id_col).alias("id"), F.col(name_col).alias("name")).distinct()
+            .select(*block_cols, "id", normalized_for_trigrams(F.col("name")).alias("norm")).distinct())
+    base = materialize(base.withColumn("grams", trigrams(F.col("norm"))).filter(F.size("grams") > 0))
+    entries = base.select(*block_cols, "id", "norm", F.size("grams").alias("n"), F.explode("grams").alias("g"))
+    per_name = entries.groupBy(*block_cols, "id", "norm", "n", "g").agg(F.count("*").alias("m"))
     freq = per_name.groupBy(*block_cols, "g").agg(F.count("*").alias("df"))
     ranked = per_name.join(freq, [*block_cols, "g"])
-    w = Window.partitionBy(*block_cols, "id", "name").orderBy("df", "g").rowsBetween(
+    w = Window.partitionBy(*block_cols, "id", "norm").orderBy("df", "g").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     cum = ranked.withColumn("cum", F.sum("m").over(w))
-    prefix = cum.filter(F.col("cum") - F.col("m") <= F.lit(missing) * F.col("n")).select(
-        *block_cols, "g", "id", "name")
-    left = prefix.select(*block_cols, "g", F.col("id").alias("left_id"), F.col("name").alias("left_name"))
-    right = prefix.select(*block_cols, "g", F.col("id").alias("right_id"), F.col("name").alias("right_name"))
+    prefix = materialize(cum.filter(F.col("cum") - F.col("m") <= F.lit(missing) * F.col("n")).select(
+        *block_cols, "g", "id", "norm"))
+    left = prefix.select(*block_cols, "g", F.col("id").alias("left_id"), F.col("norm").alias("left_norm"))
+    right = prefix.select(*block_cols, "g", F.col("id").alias("right_id"), F.col("norm").alias("right_norm"))
     cands = left.join(right, [*block_cols, "g"]).filter(F.col("left_id") < F.col("right_id")).select(
-        *block_cols, "left_id", "left_name", "right_id", "right_name").distinct()
-    scored = cands.select(
-        *block_cols, "left_id", "right_id",
-        trigram_score(trigrams(normalized_for_trigrams(F.col("left_name"))),
-                      trigrams(normalized_for_trigrams(F.col("right_name")))).alias("similarity"))
+        *block_cols, "left_id", "left_norm", "right_id", "right_norm").distinct()
+    scored = cands.select(*block_cols, "left_id", "right_id",
+                          score_normalized(F.col("left_norm"), F.col("right_norm")).alias("similarity"))
     return scored.filter(F.col("similarity") >= min_score).groupBy(*block_cols, "left_id", "right_id").agg(
         F.max("similarity").alias("similarity"))

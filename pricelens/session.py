@@ -79,3 +79,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the shared checkpoint folder for an intermediate table."""
     root = checkpoint_dir(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` with a checkpoint in the shared folder.
+
+    An eager checkpoint computes its input once to count it and once more to
+    write it, unless the input is persisted; persisting first makes it one
+    computation. The persisted copy is released once the files are written,
+    and the checkpoint, not an executor's memory, is what later reads use.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_dir(df.sparkSession)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = held.checkpoint(eager=True)
+    held.unpersist()
+    return out
