@@ -30,13 +30,21 @@ class Tables:
         if name not in self._cache:
             df = read_table(self.spark, self.root, name)
             if "body" in df.columns:
-                cores = self.spark.sparkContext.defaultParallelism
-                if df.rdd.getNumPartitions() < cores:
-                    df = df.repartition(cores)
+                df = _spread(self.spark, df)
             self._cache[name] = df
         return self._cache[name]
 
 
+def _spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a plain table scan over the cores when it has fewer splits."""
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
+
+
 def latest_day(df: DataFrame, ts_col: str = "fetched_at") -> dt.date | None:
     """The latest fetch day of a landed table; reads one column only."""
     return df.select(F.max(F.to_date(ts_col))).first()[0]
