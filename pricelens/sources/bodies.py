@@ -56,6 +56,9 @@ SHOWCASE_BODY = (
     "data struct<shopShowcasesByShopID: struct<result: array<struct<id: string, title: string, type: string>>>>"
 )
 
+# Only the paging link of a shop page, for finding each showcase's last page.
+SHOP_PAGE_LINKS = "data struct<GetShopProduct: struct<links: struct<next: string>>>"
+
 SHOP_PAGE_BODY = (
     "data struct<GetShopProduct: struct<links: struct<prev: string, next: string>, data: array<struct<"
     "product_id: string, name: string, product_url: string, price: struct<text_idr: string>, "

@@ -23,15 +23,17 @@ def _get_path(root: Column, path: str) -> Column:
     return out
 
 
-def parse_responses(raw: DataFrame, table: str) -> DataFrame:
+def parse_responses(raw: DataFrame, table: str, body_schema: str | None = None) -> DataFrame:
     """Parse the ``body`` of landed rows of ``table``.
 
     Returns the input columns without ``body`` plus ``payload`` (the struct at
     the table's data path), ``ok`` and ``reason`` (``null_body``, ``empty``,
-    ``not_json`` or ``no_data``; null when the row parsed).
+    ``not_json`` or ``no_data``; null when the row parsed). A narrower
+    ``body_schema`` reading only some fields classifies every row the same
+    way, since the outcome depends on the syntax and the data path only.
     """
     spec = RESPONSE_TABLES[table]
-    schema = f"{spec.body_schema}, {CORRUPT} string"
+    schema = f"{body_schema or spec.body_schema}, {CORRUPT} string"
     parsed = F.from_json(F.col("body"), schema,
                          {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
     body = F.col("body")
@@ -57,9 +59,9 @@ def request_key(table: str) -> Column:
     return F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
 
 
-def parsed_rows(raw: DataFrame, table: str) -> DataFrame:
+def parsed_rows(raw: DataFrame, table: str, body_schema: str | None = None) -> DataFrame:
     """Only the rows that parsed, with their ``payload``."""
-    return parse_responses(raw, table).filter(F.col("ok")).drop("ok", "reason")
+    return parse_responses(raw, table, body_schema).filter(F.col("ok")).drop("ok", "reason")
 
 
 

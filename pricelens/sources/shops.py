@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import whole_number
+from .bodies import SHOP_PAGE_LINKS
 from .ingest import PAYLOAD, parsed_rows
 
 WHOLE_SHOP = "etalase"
@@ -43,15 +44,18 @@ def shop_pages(showcases: DataFrame, pages: DataFrame) -> DataFrame:
     """Listings of each chosen showcase's pages up to the first last page.
 
     The last page is the smallest page number whose ``links.next`` is empty;
-    pages after it are ignored. ``category`` is the showcase title.
+    pages after it are ignored. ``category`` is the showcase title. The last
+    page is found from a parse that reads only the paging link, so the full
+    listing parse runs once, on the kept pages.
     """
     chosen = shop_showcases(showcases)
-    parsed = parsed_rows(pages, "shop_page_responses")
-    last = parsed.groupBy(*RUN_KEYS).agg(
+    links = parsed_rows(pages, "shop_page_responses", SHOP_PAGE_LINKS)
+    last = links.groupBy(*RUN_KEYS).agg(
         F.min(F.when(F.col(f"{PAYLOAD}.links.next") == "", F.col("page"))).alias("last_page"))
     groups = chosen.join(last, list(RUN_KEYS), "left")
-    kept = parsed.join(groups, list(RUN_KEYS)).filter(
+    wanted = pages.join(groups, list(RUN_KEYS)).filter(
         F.col("last_page").isNull() | (F.col("page") <= F.col("last_page")))
+    kept = parsed_rows(wanted, "shop_page_responses")
     return kept.select(
         "shop_id", "run_id", "showcase_id", "page", "fetched_at",
         F.col("title").alias("category"), F.explode(F.col(f"{PAYLOAD}.data")).alias("p"),
