@@ -105,7 +105,9 @@ def undercut_report(spark: SparkSession, root: str) -> DataFrame:
 def price_matches_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The price match of every snapshot day, each by its own costs and tags."""
     t = Tables(spark, root)
-    return pc.price_matches_backfill(_listings(t), t.costs, t.products, t.priority)
+    return pc.price_matches_backfill(_listings(t), t.costs, t.products, t.priority).select(
+        "snapshot_day", "product_id", "url", "similarity", "comp_price", "cogs", "pack_count", "price_gap",
+        "pareto_tag")
 
 
 # Sources ------------------------------------------------------------------
