@@ -112,12 +112,16 @@ def promo_period(start: Column | str, end: Column | str) -> Column:
     return F.concat(F.coalesce(_col(start), F.lit("")), F.lit(" _ "), F.coalesce(_col(end), F.lit("")))
 
 
-def sold_from_labels(labels: Column | str) -> Column:
+def sold_from_labels(labels: Column | str, expand_thousands: bool = False) -> Column:
     """Units sold from the first label title like ``100+ terjual`` ("sold").
 
-    Thousands written ``1rb+ terjual`` do not match and give null.
+    Thousands written ``1rb+ terjual`` do not match and give null, unless
+    ``expand_thousands`` is set, which reads ``rb`` as thousands.
     """
-    pattern = r"([0-9]+)\+? terjual"
+    pattern = r"([0-9]+)(rb)?\+? terjual" if expand_thousands else r"([0-9]+)\+? terjual"
     hits = F.filter(_col(labels), lambda t: t.rlike(pattern))
     first = F.get(hits, 0)
-    return F.regexp_extract(first, pattern, 1).try_cast("bigint")
+    number = F.regexp_extract(first, pattern, 1).try_cast("bigint")
+    if expand_thousands:
+        number = F.when(F.regexp_extract(first, pattern, 2) == "rb", number * 1000).otherwise(number)
+    return number

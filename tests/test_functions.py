@@ -85,3 +85,9 @@ def test_promo_period(spark):
     df = spark.createDataFrame([("", ""), (None, "2026-11-02"), ("a", "b")], "s string, e string")
     got = [r["v"] for r in df.select(promo_period("s", "e").alias("v")).collect()]
     assert got == [" _ ", " _ 2026-11-02", "a _ b"]
+
+
+def test_sold_counts_thousands_opt_in(spark):
+    df = spark.createDataFrame([(["1rb+ terjual"],), (["7 terjual"],)], "labels array<string>")
+    got = [r["v"] for r in df.select(sold_from_labels("labels", expand_thousands=True).alias("v")).collect()]
+    assert got == [1000, 7]

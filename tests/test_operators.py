@@ -94,3 +94,46 @@ def test_undercut_report(spark):
     got = sorted((r["url"], r["price_cut"], r["product_name"], r["similarity"])
                  for r in undercut_report(offers, products).collect())
     assert got == [("u1", 0.04, "SUSU COKLAT", 99), ("u4", 0.5, None, None)]
+
+
+def test_list_prices_defaults(spark):
+    from pricelens.plans.shop_prices import list_prices
+
+    df = spark.createDataFrame([("Rp9.000", "", None), ("Rp9.000", None, ""), ("Rp9.000", "Rp12.000", "25"),
+                                ("Harga Spesial", "Rp12.000", "x")],
+                               "price_text string, original_price_fmt string, discounted_percentage string")
+    got = [(r["sale_price"], r["normal_price"], r["discount"]) for r in list_prices(df).collect()]
+    assert got == [(9000, 9000, 0), (9000, 9000, 0), (9000, 12000, 25), (None, 12000, None)]
+
+
+def test_brand_is_matched_literally(spark):
+    from pricelens.operators.filters import brand_filter
+
+    pairs = spark.createDataFrame([("Susu A.B Coklat", "a.b"), ("Susu AxB Coklat", "a.b"), ("Susu", None)],
+                                  "name string, brand_name string")
+    assert [r["name"] for r in brand_filter(pairs).collect()] == ["Susu A.B Coklat"]
+
+
+def test_sizes_compare_numbers_only(spark):
+    from pricelens.operators.filters import unit_match
+
+    pairs = spark.createDataFrame([("minyak 1 kg", "Minyak 1 L"), ("gula 1 kg", "Gula 1000 g"),
+                                   ("teh", "Teh")], "keyword string, name string")
+    assert [r["keyword"] for r in unit_match(pairs).collect()] == ["minyak 1 kg"]
+
+
+def test_cost_is_compared_with_pack_price(spark):
+    from pricelens.plans.price_check import match_candidates
+
+    listings = spark.createDataFrame([
+        (1, "susu coklat 250 ml", "Susu Coklat 250 ml isi 2", "Rp15.000", "Depok", "u1", "l1", DAY, DAY,
+         dt.date(2026, 11, 1)),
+        (1, "susu coklat 250 ml", "Susu Coklat 250 ml isi 2", "Rp9.000", "Depok", "u2", "l2", DAY, DAY,
+         dt.date(2026, 11, 1)),
+    ], "product_id long, keyword string, name string, price string, city string, url string, listing_id string, "
+       "snapshot_day date, cost_day date, tag_month date")
+    costs = spark.createDataFrame([(1, DAY, Decimal("10000.00"))], "product_id long, cost_day date, cogs decimal(18,2)")
+    products = spark.createDataFrame([(1, "Susu")], "product_id long, brand_name string")
+    tags = spark.createDataFrame([], "product_id long, tag_month date, pareto_tag string")
+    rows = match_candidates(listings, costs, products, tags).collect()
+    assert [(r["url"], r["pack_count"], round(r["price_gap"], 4)) for r in rows] == [("u2", 2, 0.55)]
