@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Words deleted before scoring: size units and marketing words.
@@ -45,20 +45,29 @@ def _word_pattern(words) -> str:
     return _WB_BEFORE + "(" + "|".join(re.escape(w) for w in words) + ")" + _WB_AFTER
 
 
+def _first_word_shortened(s: Column, retailer_words) -> Column:
+    """Replace only the first whole retailer word by its first two letters in
+    upper case.
+
+    One constant pattern per word: the word is replaced only where no retailer
+    word starts before it and no upper-case letter (an earlier replacement;
+    the text is lowercased) precedes it, so exactly the first occurrence of
+    the earliest retailer word is shortened. Each step reads the text once,
+    which keeps the expression small enough for whole-stage code generation.
+    """
+    any_word = _word_pattern(retailer_words)
+    for word in retailer_words:
+        prefix = "^((?:(?!" + any_word + ")[^A-Z])*?)"
+        pattern = prefix + _WB_BEFORE + re.escape(word) + _WB_AFTER
+        s = F.regexp_replace(s, pattern, "$1" + word[:2].upper())
+    return s
+
+
 def normalized_for_trigrams(name: Column, stop_words=STOP_WORDS + HOUSE_BRANDS,
                             retailer_words=RETAILER_WORDS) -> Column:
     """The text whose trigrams are compared."""
-    s = F.lower(name)
-    s = F.regexp_replace(s, _word_pattern(stop_words), "")
-    pattern = _word_pattern(retailer_words)
-    pos = F.regexp_instr(s, F.lit(pattern))
-    word = F.regexp_extract(s, pattern, 1)
-    spliced = F.concat(
-        F.substring(s, F.lit(1), pos - 1),
-        F.upper(F.substring(word, 1, 2)),
-        F.substring(s, pos + F.length(word), F.lit(1 << 30)),
-    )
-    s = F.when(pos > 0, spliced).otherwise(s)
+    s = F.regexp_replace(F.lower(name), _word_pattern(stop_words), "")
+    s = _first_word_shortened(s, retailer_words)
     return F.regexp_replace(s, STOP_CHARS, "")
 
 
@@ -71,10 +80,7 @@ _REGEX_SPECIALS = r"([\\^$.|?*+()\[\]{}])"
 _SEP = "\u0001"
 
 
-def score_normalized(sa: Column, sb: Column) -> Column:
-    """Score two normalized names; null when either is null."""
-    ga, gb = trigrams(sa), trigrams(sb)
-    common = F.array_intersect(ga, gb)
+def _score(sa: Column, sb: Column, ga: Column, gb: Column, common: Column) -> Column:
     escaped = F.regexp_replace(F.array_join(common, _SEP), _REGEX_SPECIALS, r"\\$1")
     starts = F.concat(F.lit("(?s)(?=("), F.translate(escaped, _SEP, "|"), F.lit("))"))
     shared = F.size(common) > 0
@@ -85,8 +91,32 @@ def score_normalized(sa: Column, sb: Column) -> Column:
     return F.when(sa.isNotNull() & sb.isNotNull(), raw.cast("int"))
 
 
+def score_normalized(sa: Column, sb: Column) -> Column:
+    """Score two normalized names; null when either is null."""
+    ga, gb = trigrams(sa), trigrams(sb)
+    return _score(sa, sb, ga, gb, F.array_intersect(ga, gb))
+
+
 def name_similarity(left: Column, right: Column, stop_words=STOP_WORDS + HOUSE_BRANDS,
                     retailer_words=RETAILER_WORDS) -> Column:
     """Similarity of two names from 0 to 99; null when either name is null."""
     return score_normalized(normalized_for_trigrams(left, stop_words, retailer_words),
                             normalized_for_trigrams(right, stop_words, retailer_words))
+
+
+def with_name_similarity(df: DataFrame, left: Column, right: Column, out: str = "similarity") -> DataFrame:
+    """``df`` with the similarity of two name columns, computed once per row.
+
+    The normalized names, their trigrams and the shared trigrams become
+    columns of their own first, so every step reads its inputs as columns
+    instead of repeating the expressions that made them; the final score is
+    produced behind the evaluate-once barrier, so filters on it are not
+    pushed below this point.
+    """
+    from .once import with_column_once
+
+    steps = df.withColumns({"_sim_a": normalized_for_trigrams(left), "_sim_b": normalized_for_trigrams(right)})
+    steps = steps.withColumns({"_sim_ga": trigrams(F.col("_sim_a")), "_sim_gb": trigrams(F.col("_sim_b"))})
+    steps = steps.withColumn("_sim_common", F.array_intersect("_sim_ga", "_sim_gb"))
+    score = _score(F.col("_sim_a"), F.col("_sim_b"), F.col("_sim_ga"), F.col("_sim_gb"), F.col("_sim_common"))
+    return with_column_once(steps, out, score).drop("_sim_a", "_sim_b", "_sim_ga", "_sim_gb", "_sim_common")

@@ -17,8 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.once import with_column_once
-from ..functions.similarity import name_similarity
+from ..functions.similarity import with_name_similarity
 from ..functions.text import clean_name, normalize_price, pack_count, search_keyword, unit_size, url_parts
 from ..operators.filters import eligible_products, in_stock, recheck_filter, region_filter
 from ..operators.joins import priority_products, resolve_brands
@@ -66,7 +65,7 @@ def match_candidates(listings: DataFrame, costs_by_day: DataFrame, products: Dat
     nearby = region_filter(priced)
     costed = nearby.join(costs_by_day, ["product_id", "cost_day"]).filter(
         F.round(F.col("cogs"), 0) > F.col("comp_price"))
-    scored = with_column_once(costed, "similarity", name_similarity(clean_name("name"), clean_name("keyword")))
+    scored = with_name_similarity(costed, clean_name("name"), clean_name("keyword"))
     similar = scored.filter(F.col("similarity") > min_similarity)
     branded = resolve_brands(similar, products).filter(
         F.lower(F.col("name")).contains(F.col("brand_name")))
@@ -158,5 +157,4 @@ def undercut_report(offers: DataFrame, products: DataFrame, min_stock: int = 50,
     cut = latest.withColumn("price_cut", price_cut(F.col("cogs"), F.col("price"))).filter(
         F.col("price_cut") > min_cut)
     named = cut.join(products.select("product_id", "product_name"), "product_id", "left")
-    return with_column_once(named, "similarity",
-                            name_similarity(clean_name("product_name"), clean_name("name"))).select(*REPORT_COLUMNS)
+    return with_name_similarity(named, clean_name("product_name"), clean_name("name")).select(*REPORT_COLUMNS)
