@@ -104,18 +104,36 @@ def name_similarity(left: Column, right: Column, stop_words=STOP_WORDS + HOUSE_B
                             normalized_for_trigrams(right, stop_words, retailer_words))
 
 
+def _splice(side: str) -> Column:
+    """The text of column ``side`` with its first retailer word (found at
+    ``<side>_pos`` as ``<side>_word``) shortened to two capitals."""
+    text, pos, word = F.col(side), F.col(side + "_pos"), F.col(side + "_word")
+    shortened = F.concat(F.substring(text, F.lit(1), pos - 1), F.upper(F.substring(word, 1, 2)),
+                         F.substring(text, pos + F.length(word), F.lit(1 << 30)))
+    return F.when(pos > 0, shortened).otherwise(text)
+
+
 def with_name_similarity(df: DataFrame, left: Column, right: Column, out: str = "similarity") -> DataFrame:
     """``df`` with the similarity of two name columns, computed once per row.
 
     The normalized names, their trigrams and the shared trigrams become
     columns of their own first, so every step reads its inputs as columns
-    instead of repeating the expressions that made them; the final score is
+    instead of repeating the expressions that made them (here the first
+    retailer word is found once and spliced out); the final score is
     produced behind the evaluate-once barrier, so filters on it are not
     pushed below this point.
     """
     from .once import with_column_once
 
-    steps = df.withColumns({"_sim_a": normalized_for_trigrams(left), "_sim_b": normalized_for_trigrams(right)})
+    stop = _word_pattern(STOP_WORDS + HOUSE_BRANDS)
+    shops = _word_pattern(RETAILER_WORDS)
+    steps = df.withColumns({"_sim_a": F.regexp_replace(F.lower(left), stop, ""),
+                            "_sim_b": F.regexp_replace(F.lower(right), stop, "")})
+    for side in ("_sim_a", "_sim_b"):
+        steps = steps.withColumns({side + "_pos": F.regexp_instr(F.col(side), F.lit(shops)),
+                                   side + "_word": F.regexp_extract(F.col(side), shops, 1)})
+        steps = steps.withColumn(side, F.regexp_replace(_splice(side), STOP_CHARS, "")).drop(
+            side + "_pos", side + "_word")
     steps = steps.withColumns({"_sim_ga": trigrams(F.col("_sim_a")), "_sim_gb": trigrams(F.col("_sim_b"))})
     steps = steps.withColumn("_sim_common", F.array_intersect("_sim_ga", "_sim_gb"))
     score = _score(F.col("_sim_a"), F.col("_sim_b"), F.col("_sim_ga"), F.col("_sim_gb"), F.col("_sim_common"))
