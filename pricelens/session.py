@@ -60,19 +60,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     The cluster names it in ``spark.checkpoint.dir``. Only a local session
-    without that setting gets a fresh folder of its own.
+    without that setting gets a fresh folder of its own. Spark makes a folder
+    of its own below the one it is given, so it is told only once.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    current = context.getCheckpointDir()
+    if not configured and not current:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder on this cluster")
         configured = tempfile.mkdtemp(prefix="pricelens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    if not current:
+        context.setCheckpointDir(configured)
+    return configured or current
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -81,6 +81,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder and read back.
+
+    For results that several later steps read in part: the files are columnar
+    and compressed, and no executor's memory holds them.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a checkpoint in the shared folder.
 
