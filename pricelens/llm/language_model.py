@@ -88,7 +88,8 @@ class Vocabulary:
         order = np.argsort(-counts, kind="stable")
         rank = np.empty(len(counts), np.int64)
         rank[order] = np.arange(len(counts))
-        band = np.minimum(np.log2(np.maximum(1, rank / SINGLE)) * 2, CLASSES - SINGLE - 1).astype(np.int64)
+        depth = np.log(np.maximum(1, rank / SINGLE)) / np.log(len(counts) / SINGLE)
+        band = (depth * (CLASSES - SINGLE)).astype(np.int64)
         self.of_class = np.where(rank < SINGLE, rank, SINGLE + band)
         self.input = np.where(rank < KNOWN, rank, KNOWN + band)
         total = np.bincount(self.of_class, counts + 0.5, CLASSES)

@@ -84,12 +84,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = stored(sketches(docs, id_col, text_col), "sketches")
     classes = rows.filter("n_shingles > 0").groupBy("set_key").agg(
-        F.min(F.struct("id", "text_key")).alias("first"), F.first("labels").alias("labels"), F.first("marks").alias("marks"))
+        F.min("id").alias("id"), F.min(F.struct("id", "text_key")).alias("first"), F.first("labels").alias("labels"), F.first("marks").alias("marks"))
     classes = stored(classes, "classes")
     loose = connected_components(_candidates(classes), "a", "b").withColumnRenamed("label", "group")
     sets = _shingle_sets(docs, id_col, text_col, classes.join(loose, classes["set_key"] == loose["node"]))
     linked = connected_components(_confirmed(sets, similarity), "a", "b")
-    of_class = classes.select("set_key", "first.id").join(linked, F.col("set_key") == F.col("node"), "left").select(
+    of_class = classes.select("set_key", "id").join(linked, F.col("set_key") == F.col("node"), "left").select(
         "set_key", "id", F.coalesce("label", "set_key").alias("label"))
     least = of_class.groupBy("label").agg(F.min("id").alias("component_id"))
     component = of_class.join(least, "label").select(F.col("set_key").alias("of"), "component_id")
@@ -279,13 +279,13 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """``docs`` with one row left of each group of near duplicates; repeated rows count as duplicates."""
     kept = near_duplicates(docs, id_col, text_col).filter("kept").groupBy("id", "text_key").agg(F.count("*").alias("times"))
     kept = stored(kept, "kept")
-    rows = docs.withColumn("_key", F.xxhash64(text_col))
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("of_id"), F.xxhash64(text_col).alias("of_key"))
 
     def of(part):
-        return rows.join(part, (F.col("_key") == F.col("text_key")) & F.col(id_col).eqNullSafe(F.col("id")), "left_semi")
+        return rows.join(part, (F.col("of_key") == F.col("text_key")) & F.col("of_id").eqNullSafe(F.col("id")), "left_semi")
 
     return of(kept.filter("times = 1")).unionByName(
-        of(kept.filter("times > 1")).dropDuplicates([id_col, "_key"])).select(docs.columns)
+        of(kept.filter("times > 1")).dropDuplicates(["of_id", "of_key"])).select("doc.*")
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -112,7 +112,7 @@ def judge(docs: DataFrame, model: bytes, text_col: str = "text", lang_col: str =
     rows = with_text_columns(rows, text_col, fields, start, carry=[*(carry or docs.columns), "_lang"])
     rows = stored(rows.withColumn("base_failed", (F.col("n_words") < 10) | (
         100 * F.col("n_repeat_words") > 20 * F.col("n_words"))), "text-measures")
-    length = F.floor(F.log2(F.greatest(F.col("n_tokens"), F.lit(1))))
+    length = F.floor(F.log2(F.greatest(F.col("n_words"), F.lit(1))))
     usual = rows.filter(~F.col("base_failed") & (F.col("n_tokens") >= LEAST_TOKENS)).groupBy(
         F.col("doc._lang").alias("of"), length.alias("long")).agg(*[F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"usual_{m}") for m in MEASURES])
     inside = F.lit(True)
