@@ -52,7 +52,7 @@ def clean_name(name: Column | str) -> Column:
 def whole_number(text: Column | str, kind: str = "bigint") -> Column:
     """Text that is an optionally signed run of digits, cast; anything else null."""
     t = _col(text)
-    return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast(kind))
+    return F.when(t.rlike(r"^-?[0-9]+\z"), t.try_cast(kind))
 
 
 def normalize_price(text: Column | str) -> Column:
@@ -62,7 +62,7 @@ def normalize_price(text: Column | str) -> Column:
     Ranges, words and empty text give null.
     """
     stripped = strip_ws(F.replace(F.replace(_col(text), F.lit("Rp"), F.lit("")), F.lit("."), F.lit("")))
-    return F.when(stripped.rlike("^[0-9]+$"), stripped.try_cast("bigint"))
+    return F.when(stripped.rlike(r"^[0-9]+\z"), stripped.try_cast("bigint"))
 
 
 def unit_size(name: Column | str) -> Column:
@@ -73,23 +73,17 @@ def unit_size(name: Column | str) -> Column:
 def pack_count(name: Column | str) -> Column:
     """Items per pack read from the token after the word ``isi``.
 
-    The token's non-alphanumerics become spaces, then the first rule wins:
-    ``<a>x<b>`` gives a; ``<n>pc``/``<n>pcs`` give n; ``<n>bks``/``<n>sachet``
-    give 1 (the capture group stays empty); a number followed by a weight or
-    volume unit gives 1; digits only give that number; anything else gives 1.
+    A number counts the items if it is followed by ``x`` and a number, by
+    ``pc``, or by nothing at all. Sizes, other units and missing tokens mean
+    one item.
     """
-    raw = F.nullif(F.regexp_extract(F.lower(_col(name)), PACK_TOKEN_PATTERN, 1), F.lit(""))
-    tok = F.regexp_replace(raw, "[^a-zA-Z0-9]", " ")
-    times = F.nullif(F.regexp_extract(tok, r"([0-9]+)x\s*[0-9]+", 1), F.lit(""))
-    pieces = F.nullif(F.regexp_extract(tok, r"([0-9]+)pc|pcs|bks|sachet", 1), F.lit(""))
-    count_text = (
-        F.when(tok.rlike(r"[0-9]+x\s*[0-9]+"), times)
-        .when(tok.rlike(r"[0-9]+(pc|pcs|bks|sachet)"), pieces)
-        .when(tok.rlike(r"[0-9]+(ml|l|litre|gram|kilogram|g|kg)"), F.lit("1"))
-        .when(tok.rlike(r"^[0-9]+$"), tok)
-        .otherwise(F.lit("1"))
-    )
-    return F.coalesce(count_text, F.lit("1")).try_cast("int")
+    token = F.regexp_replace(F.regexp_extract(F.lower(_col(name)), PACK_TOKEN_PATTERN, 1), "[^a-zA-Z0-9]", " ")
+
+    def number_before(what: str) -> Column:
+        return F.nullif(F.regexp_extract(token, f"([0-9]+){what}", 1), F.lit(""))
+
+    alone = F.when(token.rlike(r"^[0-9]+\z"), token)
+    return F.coalesce(number_before(r"x\s*[0-9]"), number_before("pc"), alone, F.lit("1")).try_cast("int")
 
 
 def url_parts(url: Column | str) -> tuple[Column, Column, Column, Column]:

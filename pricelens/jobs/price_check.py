@@ -271,10 +271,11 @@ def score_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unit_price_gap(spark: SparkSession, root: str) -> DataFrame:
-    """Gap between the run day's cost and each latest-day listing's per-item price."""
+    """Gap between each listing's per-item price and its product's cost of the same day."""
     t = Tables(spark, root)
-    latest = _latest_listings(t).withColumn("price", normalize_price("price"))
-    costed = latest.join(snapshots.current_costs(t.costs, default_as_of(t)), "product_id")
+    priced = _listings(t).withColumn("price", normalize_price("price"))
+    costs = t.costs.select("product_id", F.col("date_key").alias("snapshot_day"), "cogs").distinct()
+    costed = priced.join(costs, ["product_id", "snapshot_day"])
     packs = F.coalesce(pack_count("name"), F.lit(1))
     per_item = F.when(packs != 0, F.col("price").cast("double") / packs)
     gap = F.when(F.col("cogs") != 0, (F.col("cogs").cast("double") - per_item) / F.col("cogs").cast("double"))
@@ -286,7 +287,7 @@ def unit_price_gap(spark: SparkSession, root: str) -> DataFrame:
 def listing_search_rank(spark: SparkSession, root: str) -> DataFrame:
     """Best daily position of each listing in each product's direct results."""
     from ..operators.history import listing_search_rank as rank
-    return rank(search.search_hits(Tables(spark, root).search_responses))
+    return rank(search.search_hits(Tables(spark, root).search_responses, repeats=False))
 
 
 def cheapest_offer_per_product(spark: SparkSession, root: str) -> DataFrame:
@@ -350,9 +351,9 @@ def match_clusters(spark: SparkSession, root: str) -> DataFrame:
     is_product = F.col("node").startswith("a|")
     nodes = labels.select(
         F.when(is_product, F.lit("product")).otherwise(F.lit("listing")).alias("node_type"),
-        F.when(is_product, F.regexp_replace(F.substring(F.col("node"), 3, 40), "^0+(?=.)", ""))
-        .otherwise(F.substring(F.col("node"), 3, 1 << 20)).alias("node_id"),
-        F.substring(F.col("label"), 3, 40).cast("bigint").alias("cluster_id"))
+        F.when(is_product, F.regexp_replace(F.expr("substring(node, 3)"), "^0+(?=.)", ""))
+        .otherwise(F.expr("substring(node, 3)")).alias("node_id"),
+        F.expr("substring(label, 3)").cast("bigint").alias("cluster_id"))
     sizes = nodes.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return nodes.join(sizes, "cluster_id").select("node_type", "node_id", "cluster_id", "cluster_size")
 

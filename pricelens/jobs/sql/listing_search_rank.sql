@@ -15,7 +15,7 @@ WITH hits AS (
   e AS (SELECT product_id, keyword, fetched_at, unnest(range(len(ps))) AS i, ps FROM hits)
   SELECT product_id, keyword, CAST(i AS INTEGER) AS position, ps[i + 1].id AS listing_id, ps[i + 1].name AS name,
          ps[i + 1].price AS price, ps[i + 1].url AS url, ps[i + 1].shop.city AS city, fetched_at, 'found' AS search_type
-  FROM e
+  FROM e WHERE i = 0 OR NOT coalesce(list_contains([x.id for x in ps[1:i]], ps[i + 1].id), false)
 ),
 d AS (
   SELECT product_id, listing_id, CAST(fetched_at AS DATE) AS snapshot_day, min(position) AS best_position,

@@ -62,7 +62,7 @@ def unit_match(pairs: DataFrame, keyword_col: str = "keyword", name_col: str = "
 def in_stock(offers: DataFrame, min_stock: int = 50, stock_col: str = "stock") -> DataFrame:
     """Offers whose stock is a run of digits above ``min_stock``."""
     stock = F.col(stock_col)
-    return offers.filter(stock.rlike("^[0-9]+$") & (stock.try_cast("decimal(38,0)") > F.lit(min_stock)))
+    return offers.filter(stock.rlike(r"^[0-9]+\z") & (stock.try_cast("decimal(38,0)") > F.lit(min_stock)))
 
 
 def recheck_filter(matches: DataFrame, min_gap: float = 0.10, min_score: int = 50) -> DataFrame:

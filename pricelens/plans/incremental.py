@@ -34,16 +34,13 @@ def read_state(spark: SparkSession, root: str) -> tuple[dt.datetime | None, dt.d
     path = _paths(root)["progress"]
     try:
         row = read_current(spark, path).first()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None, None
-        raise
+    except FileNotFoundError:
+        return None, None
     return (row["done_through"], row["planned_through"]) if row else (None, None)
 
 
-def _write_state(spark: SparkSession, root: str, done, planned, step: int) -> None:
-    stamp = planned.strftime("%Y%m%dT%H%M%S%f") + f"-{step}"
-    replace_table(spark.createDataFrame([(done, planned)], STATE_SCHEMA), _paths(root)["progress"], stamp)
+def _write_state(spark: SparkSession, root: str, done, planned) -> None:
+    replace_table(spark.createDataFrame([(done, planned)], STATE_SCHEMA), _paths(root)["progress"])
 
 
 def load_batch(responses: DataFrame, root: str, low: dt.datetime | None, high: dt.datetime) -> None:
@@ -81,7 +78,7 @@ def plan_and_write_batch(spark: SparkSession, responses: DataFrame, root: str, n
             return None
         start = done if done is not None else responses.agg(F.min("landed_at")).first()[0]
         high = min(start + span, newest)
-        _write_state(spark, root, done, high, 0)
+        _write_state(spark, root, done, high)
     load_batch(responses, root, done, high)
     return high
 
@@ -97,7 +94,7 @@ def incremental_search_load(spark: SparkSession, responses: DataFrame, root: str
         high = plan_and_write_batch(spark, responses, root, newest, span)
         if high is None:
             break
-        _write_state(spark, root, high, high, 1)
+        _write_state(spark, root, high, high)
         done += 1
     return done
 

@@ -65,13 +65,12 @@ def match_candidates(listings: DataFrame, costs_by_day: DataFrame, products: Dat
     nearby = region_filter(priced)
     costed = nearby.join(costs_by_day, ["product_id", "cost_day"]).filter(
         F.round(F.col("cogs"), 0) > F.col("comp_price"))
-    scored = with_name_similarity(costed, clean_name("name"), clean_name("keyword"))
-    similar = scored.filter(F.col("similarity") > min_similarity)
-    branded = resolve_brands(similar, products).filter(
-        F.lower(F.col("name")).contains(F.col("brand_name")))
-    sized = branded.filter(unit_size(F.col("keyword")) == unit_size(F.col("name"))).withColumn(
+    sized = costed.filter(unit_size(F.col("keyword")) == unit_size(F.col("name"))).withColumn(
         "match_units", F.lit("units matched"))
-    packs = sized.withColumn("pack_count", pack_count("name"))
+    branded = resolve_brands(sized, products).filter(
+        F.lower(F.col("name")).contains(F.col("brand_name")))
+    scored = with_name_similarity(branded, clean_name("name"), clean_name("keyword"))
+    packs = scored.filter(F.col("similarity") > min_similarity).withColumn("pack_count", pack_count("name"))
     per_item = F.try_divide(F.col("comp_price").cast("double"),
                             F.coalesce(F.col("pack_count"), F.lit(1)).cast("double"))
     per_item = F.when(F.coalesce(F.col("pack_count"), F.lit(1)) != 0, per_item)

@@ -1,69 +1,87 @@
 """Writing snapshot and derived tables.
 
-Day-partitioned snapshot tables are written with dynamic partition
-overwrite: a run replaces exactly the partitions it produces, so a rerun
-after a stop leaves the table as one clean run would. Derived tables are
-replaced by adding a new version partition; readers take the newest
-committed version, so a failed write leaves the previous one readable and
-a finished write shows none of the old rows.
+A stored table is a set of parts: a day, a run, or the whole table. Each write
+of a part goes to a folder of its own, and only when its files are complete
+does a row in the table's index point to them. Readers take the last written
+folder of each part. So an empty result replaces the old rows like any other,
+a failed write changes nothing, and a rerun never doubles rows. One job at a
+time may write to a table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
+from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VERSION = "table_version"
+WHOLE = "all"
+INDEX_SCHEMA = "part string, turn long, folder string"
 
 
-def write_day_partitions(df: DataFrame, path: str, day_col: str = "snapshot_day") -> None:
-    """Replace the day partitions present in ``df``; other days stay untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(day_col).parquet(path))
+def _index(spark: SparkSession, path: str) -> DataFrame:
+    """The table's index; empty if nothing was written yet."""
+    try:
+        return spark.read.schema(INDEX_SCHEMA).parquet(os.path.join(path, "index"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], INDEX_SCHEMA)
 
 
-def run_key(run_ts: dt.datetime) -> str:
-    return run_ts.strftime("%Y%m%dT%H%M%S%f")
+def replace_part(df: DataFrame, path: str, part: str = WHOLE) -> None:
+    """Make ``df`` the rows of one part of the table in ``path``."""
+    spark = df.sparkSession
+    turn = _index(spark, path).agg(F.coalesce(F.max("turn"), F.lit(0))).first()[0] + 1
+    folder = f"{turn:09d}-{uuid.uuid4().hex}"
+    df.write.parquet(os.path.join(path, folder))
+    row = spark.createDataFrame([(part, turn, folder)], INDEX_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(os.path.join(path, "index"))
 
 
-def append_snapshot(df: DataFrame, path: str, run_ts: dt.datetime, day_col: str = "snapshot_day",
-                    partition: bool = True) -> None:
-    """Stamp one run time on every row and append the run to a day-partitioned table.
+def read_parts(spark: SparkSession, path: str, parts: Iterable[str] | None = None) -> DataFrame:
+    """The current rows of the table, or of some of its parts; one row for each part passes the driver."""
+    index = _index(spark, path)
+    if parts is not None:
+        index = index.filter(F.col("part").isin(*parts))
+    folders = [r[0] for r in index.groupBy("part").agg(F.max_by("folder", "turn")).select(F.col("max_by(folder, turn)")).collect()]
+    if not folders:
+        raise FileNotFoundError(f"nothing was written to {path} for {'any part' if parts is None else list(parts)}")
+    return spark.read.parquet(*[os.path.join(path, f) for f in sorted(folders)])
 
-    Rows get ``snapshot_ts = run_ts`` and ``day_col`` = its date. Each run is
-    its own sub-partition, so rerunning the same run replaces its rows while
-    other runs of the day stay.
-    """
-    stamped = df.withColumn("snapshot_ts", F.lit(run_ts).cast("timestamp_ntz")).withColumn(
-        day_col, F.to_date(F.col("snapshot_ts"))).withColumn("run_key", F.lit(run_key(run_ts)))
-    writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    if partition:
-        writer = writer.partitionBy(day_col, "run_key")
-    else:
-        writer = writer.partitionBy("run_key")
-    writer.parquet(path)
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replace a derived table by a new result."""
+    replace_part(df, path)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a derived table."""
+    return read_parts(spark, path)
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stamped snapshot table back; the run key is storage detail."""
-    return spark.read.parquet(path).drop("run_key")
+def run_key(run_ts: dt.datetime) -> str:
+    return run_ts.strftime("%Y%m%dT%H%M%S%f")
 
 
-def replace_table(df: DataFrame, path: str, version: str | None = None) -> str:
-    """Replace a derived table by writing a new version; returns the version."""
-    version = version or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    (df.withColumn(VERSION, F.lit(version)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(VERSION).parquet(path))
-    return version
+def append_snapshot(df: DataFrame, path: str, run_ts: dt.datetime, day_col: str = "snapshot_day") -> None:
+    """Stamp one run time on every row and append the run to a table of runs.
 
+    Rows get ``snapshot_ts = run_ts`` and ``day_col`` = its date. Rerunning
+    the same run replaces its rows, and other runs stay.
+    """
+    stamped = df.withColumn("snapshot_ts", F.lit(run_ts).cast("timestamp_ntz")).withColumn(
+        day_col, F.to_date(F.col("snapshot_ts")))
+    replace_part(stamped, path, run_key(run_ts))
 
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The newest committed version of a derived table."""
-    table = spark.read.parquet(path)
-    newest = table.select(VERSION).distinct().agg(F.max(VERSION)).first()[0]
-    return table.filter(F.col(VERSION) == F.lit(newest)).drop(VERSION)
+
+def read_snapshot(spark: SparkSession, path: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """The rows of all runs, or of one."""
+    return read_parts(spark, path, None if run_ts is None else [run_key(run_ts)])
 
 
 LOG_SCHEMA = "file string, status string, date_key timestamp_ntz, desc string"

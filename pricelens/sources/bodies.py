@@ -11,8 +11,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-CORRUPT = "_corrupt"
-
 SEARCH_PRODUCT = (
     "struct<id: string, name: string, price: string, originalPrice: string, "
     "discountPercentage: string, countReview: string, url: string, "

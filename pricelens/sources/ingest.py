@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.once import with_column_once
-from .bodies import CORRUPT, RESPONSE_TABLES
+from .bodies import RESPONSE_TABLES
 
 PAYLOAD = "payload"
 
@@ -33,21 +33,23 @@ def parse_responses(raw: DataFrame, table: str, body_schema: str | None = None)
     way, since the outcome depends on the syntax and the data path only.
     """
     spec = RESPONSE_TABLES[table]
-    schema = f"{body_schema or spec.body_schema}, {CORRUPT} string"
-    parsed = F.from_json(F.col("body"), schema,
-                         {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    schema = body_schema or spec.body_schema
     body = F.col("body")
+    # As the one element of an array, a body followed by more text is malformed instead of cut short.
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
     j = F.col("_j")
     data = _get_path(j, spec.data_path)
     reason = (
         F.when(body.isNull(), F.lit("null_body"))
         .when(body.rlike(r"^\s*$"), F.lit("empty"))
-        .when(j.isNull() | (j.getField(CORRUPT).isNotNull() & j.getField("data").isNull()), F.lit("not_json"))
+        .when(j.isNull() | ~F.col("_one"), F.lit("not_json"))
         .when(data.isNull(), F.lit("no_data"))
     )
     keep = [c for c in raw.columns if c != "body"]
     return (
-        with_column_once(raw, "_j", parsed)
+        with_column_once(raw, "_all", parsed)
+        .withColumn("_j", F.get("_all", F.lit(0)))
+        .withColumn("_one", (F.size("_all") == 1) & body.rlike(r"\}\s*\z"))
         .select(*keep, F.when(reason.isNull(), data).alias(PAYLOAD), reason.alias("reason"))
         .withColumn("ok", F.col("reason").isNull())
     )

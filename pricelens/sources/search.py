@@ -30,13 +30,19 @@ def parse_search(responses: DataFrame) -> DataFrame:
 def _direct(parsed: DataFrame) -> DataFrame:
     products = F.col(f"{PAYLOAD}.products")
     return parsed.filter(F.size(products) > 0).select(
-        "product_id", "keyword", "run_id", "fetched_at", F.posexplode(products).alias("position", "p"))
+        "product_id", "keyword", "run_id", "fetched_at", products["id"].alias("ids"),
+        F.posexplode(products).alias("position", "p"))
 
 
-def search_hits(responses: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
-    """One row per direct hit with its 0-based position, tagged ``found``."""
+def search_hits(responses: DataFrame, parsed: DataFrame | None = None, repeats: bool = True) -> DataFrame:
+    """One row per direct hit with its 0-based position, tagged ``found``.
+
+    Without ``repeats``, a listing that one response names more than once
+    gives only its first hit.
+    """
     parsed = parse_search(responses) if parsed is None else parsed
-    return _direct(parsed).select(
+    first = F.coalesce(F.array_position("ids", F.col("p.id")) == F.col("position") + 1, F.lit(True))
+    return _direct(parsed).filter(F.lit(repeats) | first).select(
         "product_id", "keyword", F.col("position").cast("int").alias("position"),
         F.col("p.id").alias("listing_id"), F.col("p.name").alias("name"),
         F.col("p.price").alias("price"), F.col("p.url").alias("url"),
@@ -98,9 +104,9 @@ def search_listings(responses: DataFrame, parsed: DataFrame | None = None) -> Da
     products = F.col(f"{PAYLOAD}.products")
     related = F.col(f"{PAYLOAD}.related.otherRelated")
     found = F.transform(products, lambda p: _listing(p, F.lit("found"), True))
-    fallback = F.flatten(F.transform(related, lambda r: F.transform(
+    fallback = F.flatten(F.filter(F.transform(related, lambda r: F.transform(
         r.getField("product"),
-        lambda p: _listing(p, F.concat(F.lit(FALLBACK_PREFIX), r.getField("keyword")), False))))
+        lambda p: _listing(p, F.concat(F.lit(FALLBACK_PREFIX), r.getField("keyword")), False))), lambda x: x.isNotNull()))
     rows = F.when(F.size(products) > 0, found).otherwise(fallback)
     return (
         parsed.select("product_id", "keyword", "fetched_at", F.explode(rows).alias("l"))
