@@ -74,8 +74,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     plan = stored(plan.withColumn("whole", F.floor(ratio)).withColumn("inclusion", ratio - F.floor(ratio)).withColumn(
         "quota", F.col("target") - F.col("whole") * F.col("source_size")), "mix-targets")
     last = _last_taken(light, plan)
-    limits = plan.join(last, plan["source"].eqNullSafe(last["of"]), "left").drop("of", "inclusion", "quota").withColumnRenamed(
-        "source", "of")
+    # Written out, the limits have a known size, and Spark broadcasts them while they are few.
+    limits = stored(plan.join(last, plan["source"].eqNullSafe(last["of"]), "left").drop(
+        "of", "inclusion", "quota").withColumnRenamed("source", "of"), "mix-limits")
     extra = F.coalesce(F.col("u") <= F.col("last_u"), F.lit(False)).cast("int")
     return rows.join(limits, rows["source"].eqNullSafe(limits["of"])).select(
         "doc", "size", "source_size", "target", (F.col("whole") + extra).cast("int").alias("copies"))
