@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..session import read_table, stored
 from .quality_rules import Pieces, read_vocabulary
 from .texts import with_text_columns
-from .words import WordIds, lower_words
+from .words import lower_words
 
 CONTEXT, STRIDE = 32, 24
 WIDTH, HIDDEN, CLASSES, SINGLE, KNOWN = 16, 32, 96, 80, 4000
@@ -140,18 +140,19 @@ def _gather(docs: DataFrame, text_col: str, model: bytes) -> DataFrame:
                                                pa.array(times, pa.int64()), parts], ["kind", "key", "times", "part"])
 
         for batch in batches:
-            parts = []
+            parts, starts = [], []
             for text in batch.column(0).to_pylist():
                 found = lower_words(text)
                 words.update(found)
                 words[END] += 1
                 start = xxhash.xxh3_64_intdigest(text or b"") % (len(found) + 1)
                 start = start if start >= 8 and len(found) > 40 else 0
-                ids = pieces.of(found[start : start + CONTEXT]).tolist()
-                before = [] if start else [end] * (CONTEXT - STRIDE + 1)
-                parts.append((before + ids + [end] * (start + CONTEXT >= len(found)) + [-1] * CONTEXT)[: CONTEXT + 1])
+                starts.append((found[start : start + CONTEXT], start == 0, start + CONTEXT >= len(found)))
                 if len(words) >= COUNTED:
                     yield from flush()
+            for own, first, last in zip(pieces.numbers([s[0] for s in starts]), *list(zip(*starts))[1:]):
+                before = [end] * (CONTEXT - STRIDE + 1) if first else []
+                parts.append((before + pieces.of(own).tolist() + [end] * last + [-1] * CONTEXT)[: CONTEXT + 1])
             yield rows(2, np.zeros(len(parts), np.int64), np.zeros(len(parts), np.int64), parts)
         yield from flush()
 
@@ -225,17 +226,17 @@ def score_texts(docs: DataFrame, training: DataFrame, model: bytes, text_col: st
     hot_keys, hot_times = hot["key"].to_numpy(np.int64), hot["times"].to_numpy(np.int64)
 
     def start():
-        ids, pieces = WordIds(), Pieces(model)
+        pieces = Pieces(model)
+        end_key = np.array([xxhash.xxh3_64_intdigest(END)], np.uint64).view(np.int64)
 
         def compute(texts):
             out, sequences = [], []
-            for text in texts:
-                found = lower_words(text)
-                sequences.append(np.append(pieces.of(found), subwords))
-                keys, times = np.unique(ids.of(found + [END]).view(np.int64), return_counts=True)
+            for own in pieces.numbers([lower_words(text) for text in texts]):
+                sequences.append(np.append(pieces.of(own), subwords))
+                keys, times = np.unique(np.append(pieces.keys[own], end_key), return_counts=True)
                 at = np.minimum(np.searchsorted(hot_keys, keys), max(0, len(hot_keys) - 1))
                 is_hot = hot_keys[at] == keys if len(hot_keys) else np.zeros(len(keys), bool)
-                out.append((len(found) + 1, int(times[is_hot].sum()), float((times * np.log10(
+                out.append((len(own) + 1, int(times[is_hot].sum()), float((times * np.log10(
                     hot_times[at] + 0.5))[is_hot].sum()) if len(hot_keys) else 0.0, keys[~is_hot], times[~is_hot]))
             return [*zip(*out), text_log_probability(sequences, vocabulary, w)]
 

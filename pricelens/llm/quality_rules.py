@@ -14,12 +14,13 @@ import os
 from itertools import chain
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table, stored
 from .texts import with_text_columns
-from .words import CACHED_WORDS, WordIds
+from .words import CACHED_WORDS
 
 MODEL = "piece_bpe_32k.model"
 MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
@@ -31,53 +32,75 @@ REACH = 3.0
 LEAST_RANGE = {"chars_per_token": 0.1, "fallback_share": 0.01, "token_entropy": 0.02}
 
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-_SYMBOL = np.zeros(256, bool)
-_SYMBOL[list(b"#*$%&|<>")] = True
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+_SYMBOLS = b"#*$%&|<>"
+# ASCII white space, and the bytes of UTF-8 that continue a character.
+_UNCOUNTED = bytes([9, 10, 11, 12, 13, 32, *range(0x80, 0xC0)])
 
 
-def plain_counts(text: bytes, words: list[bytes], ids: WordIds) -> tuple[int, ...]:
-    """The values of ``COUNTS``."""
-    data = np.frombuffer(text, np.uint8)
+def plain_counts(text: bytes, numbers: np.ndarray) -> tuple[int, ...]:
+    """The values of ``COUNTS``; ``numbers`` has one for each word, the same for equal words only."""
     repeated = 0
-    if len(words) >= 5:
-        numbers = ids.of(words)
-        runs = np.zeros(len(words) - 4, np.uint64)
+    if len(numbers) >= 5:
+        runs = np.zeros(len(numbers) - 4, np.uint64)
         for i in range(5):
-            runs = (runs ^ numbers[i : i + len(runs)]) * np.uint64(0x9E3779B97F4A7C15)
+            runs = (runs ^ numbers[i : i + len(runs)].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
             runs ^= runs >> np.uint64(29)
         _, where, times = np.unique(runs, return_inverse=True, return_counts=True)
-        edge = np.zeros(len(words) + 1, np.int64)
         twice = np.flatnonzero(times[where] > 1)
-        np.add.at(edge, twice, 1)
-        np.add.at(edge, twice + 5, -1)
-        repeated = int((np.cumsum(edge) > 0).sum())
+        if len(twice):
+            edge = np.zeros(len(numbers) + 1, np.int64)
+            edge[:-5] += times[where] > 1
+            edge[5:] -= times[where] > 1
+            repeated = int(np.count_nonzero(np.cumsum(edge)))
     lines = [line for line in text.split(b"\n") if line.strip()]
-    return (len(words), int(((data & 0xC0) != 0x80).sum() - _SPACE[data].sum()), int(_SYMBOL[data].sum()),
+    return (len(numbers), len(text.translate(None, _UNCOUNTED)), len(text) - len(text.translate(None, _SYMBOLS)),
             len(lines) - len(set(lines)), repeated)
 
 
-class Pieces(dict):
-    """Maps a word to its token ids, computed once per task and word."""
+class Pieces:
+    """Words and their tokens, each word tokenized once per task.
+
+    A word's number is its place in the table. ``keys`` has a 64-bit hash of
+    each word; its tokens stand in one flat array from ``start`` on.
+    """
 
     def __init__(self, model: bytes):
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.is_byte = np.array([self.model.is_byte(i) for i in range(self.model.get_piece_size())])
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        new = [w for w in set(words) if w not in self]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: dict[bytes, int] = {}
+        self.tokens, self.start, self.keys = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0, np.int64)
+
+    def numbers(self, texts: list[list[bytes]]) -> list[np.ndarray]:
+        """The number of each word of each text, valid until the next call."""
+        words = list(chain.from_iterable(texts))
+        if len(self.number) > CACHED_WORDS:
+            self._forget()
+        new = list(set(words) - self.number.keys())
         if new:
-            self.update(zip(new, self.model.encode([w.decode("utf-8", "replace") for w in new], num_threads=1)))
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, words)), np.int64)
-
-    def measures(self, words: list[bytes], chars: int) -> tuple:
+            found = self.model.encode([w.decode("utf-8", "replace") for w in new], num_threads=1)
+            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
+            ends = self.start[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+            keys = np.fromiter(map(xxhash.xxh3_64_intdigest, new), np.uint64, len(new)).view(np.int64)
+            self.start, self.keys = np.concatenate([self.start, ends]), np.concatenate([self.keys, keys])
+            self.tokens = np.concatenate([self.tokens, np.fromiter(chain.from_iterable(found), np.int32)])
+        found = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        return np.split(found, np.cumsum([len(t) for t in texts])[:-1]) if texts else []
+
+    def of(self, numbers: np.ndarray) -> np.ndarray:
+        """The tokens of the words with these numbers, in order."""
+        start = self.start[numbers]
+        sizes = self.start[numbers + 1] - start
+        places = np.arange(sizes.sum()) + np.repeat(start - np.cumsum(sizes) + sizes, sizes)
+        return self.tokens[places]
+
+    def measures(self, numbers: np.ndarray, chars: int) -> tuple:
         """Tokens, and the values of ``MEASURES``; null without tokens."""
-        tokens = self.of(words)
+        tokens = self.of(numbers)
         if not len(tokens):
             return 0, None, None, None
         share = np.unique(tokens, return_counts=True)[1] / len(tokens)
@@ -95,14 +118,13 @@ def judge(docs: DataFrame, model: bytes, text_col: str = "text", lang_col: str =
     form one language; null texts have no words and fail.
     """
     def start():
-        ids, pieces = WordIds(), Pieces(model)
+        pieces = Pieces(model)
 
         def compute(texts):
             out = []
-            for text in texts:
-                words = (text or b"").split()
-                counts = plain_counts(text or b"", words, ids)
-                out.append(counts + pieces.measures(words, counts[1]))
+            for text, own in zip(texts, pieces.numbers([(text or b"").split() for text in texts])):
+                counts = plain_counts(text or b"", own)
+                out.append(counts + pieces.measures(own, counts[1]))
             return list(zip(*out))
 
         return compute

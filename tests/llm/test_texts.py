@@ -57,7 +57,7 @@ def test_subword_probabilities_sum_to_one():
 
 
 def test_rules(spark):
-    assert quality_rules.plain_counts(*(lambda t: (t, t.split(), WordIds()))("é a b c d e\nx | #\né a b c d e\n \n".encode())) == (15, 15, 2, 1, 12)
+    assert quality_rules.plain_counts(*(lambda t: (t, WordIds().of(t.split())))("é a b c d e\nx | #\né a b c d e\n \n".encode())) == (15, 15, 2, 1, 12)
     good, pick = texts(200)[0], random.Random(6)
     # Noise made up for this test: characters that no vocabulary has.
     bad = [(9000 + i, " ".join(chr(pick.randrange(0x2A00, 0x2AFF)) * 2 for _ in range(80)), "en") for i in range(5)]
