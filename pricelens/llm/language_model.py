@@ -29,6 +29,8 @@ WIDTH, HIDDEN, CLASSES, SINGLE, KNOWN = 16, 32, 96, 80, 4000
 ROUNDS, BATCH, RATE = 3, 32, 0.02
 # A word with at least 1 / FREQUENT of all tokens is sent to every task: there are at most FREQUENT of them.
 FREQUENT = 4_000_000
+# Windows scored at once: so few that their scores stay in a core's cache.
+WINDOWS_AT_ONCE = 64
 # Words a task counts before it passes the counts on.
 COUNTED = 400_000
 END = b"\n"  # stands for the end of a text; no word can equal it
@@ -44,23 +46,34 @@ def first_weights(seed: int = 3) -> dict[str, np.ndarray]:
 
 
 def forward(w: dict, inputs: np.ndarray) -> tuple:
-    """Log probability of each class after each of the last ``STRIDE`` inputs of a window, and what led to it."""
+    """Score of each class after each of the last ``STRIDE`` inputs of a window, and what led to it.
+
+    A softmax over the scores gives the probabilities.
+    """
     x = w["embed"][inputs] + w["place"]
     last = x[:, CONTEXT - STRIDE :]
     query, key, value = last @ w["query"], x @ w["key"], x @ w["value"]
-    looks = np.exp(query @ key.transpose(0, 2, 1) / np.float32(WIDTH**0.5) + _MASK)
-    looks /= looks.sum(-1, keepdims=True)
+    looks = query @ key.transpose(0, 2, 1)
+    looks *= np.float32(WIDTH**-0.5)
+    looks += _MASK
+    np.exp(looks, out=looks)
+    looks /= (looks @ np.ones(CONTEXT, np.float32))[..., None]
     seen = np.concatenate([last, looks @ value], -1)
-    inner = np.tanh(seen @ w["inner"] + w["inner_bias"])
-    scores = inner @ w["outer"] + w["outer_bias"]
-    return scores - np.log(np.exp(scores).sum(-1, keepdims=True)), x, last, query, key, value, looks, seen, inner
+    inner = seen.reshape(-1, 2 * WIDTH) @ w["inner"]
+    inner += w["inner_bias"]
+    np.tanh(inner, out=inner)
+    scores = inner @ w["outer"]
+    scores += w["outer_bias"]
+    shape = seen.shape[:2]
+    return scores.reshape(*shape, CLASSES), x, last, query, key, value, looks, seen, inner.reshape(*shape, HIDDEN)
 
 
 def gradients(w: dict, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
     """Of the mean loss over the targets, which are classes or -1 for none."""
-    logs, x, last, query, key, value, looks, seen, inner = forward(w, inputs)
+    scores, x, last, query, key, value, looks, seen, inner = forward(w, inputs)
     there = (targets >= 0)[..., None]
-    error = np.exp(logs)
+    error = np.exp(scores)
+    error /= error.sum(-1, keepdims=True)
     np.put_along_axis(error, np.maximum(targets, 0)[..., None], np.take_along_axis(error, np.maximum(targets, 0)[..., None], -1) - 1, -1)
     error = error * there / np.float32(max(1, there.sum()))
     flat = lambda a: a.reshape(-1, a.shape[-1])
@@ -199,12 +212,15 @@ def text_log_probability(ids: list[np.ndarray], vocabulary: Vocabulary, w: dict)
         targets.append(after.reshape(-1, STRIDE))
         owner.append(np.full(blocks, number))
     windows, targets, owner = np.concatenate(windows), np.concatenate(targets), np.concatenate(owner)
+    inputs, classes, shares = vocabulary.input[windows], vocabulary.of_class[targets], vocabulary.log_share[targets]
     sums = np.empty(len(windows))
-    for at in range(0, len(windows), 128):
-        after = targets[at : at + 128]
-        logs = forward(w, vocabulary.input[windows[at : at + 128]])[0]
-        found = np.take_along_axis(logs, vocabulary.of_class[after][..., None], -1)[..., 0] + vocabulary.log_share[after]
-        sums[at : at + 128] = np.where(after >= 0, found, 0).sum(-1)
+    for at in range(0, len(windows), WINDOWS_AT_ONCE):
+        part = slice(at, at + WINDOWS_AT_ONCE)
+        scores = forward(w, inputs[part])[0]
+        found = np.take_along_axis(scores, classes[part][..., None], -1)[..., 0] + shares[part]
+        np.exp(scores, out=scores)
+        found -= np.log(scores @ np.ones(CLASSES, np.float32))
+        sums[part] = np.where(targets[part] >= 0, found, 0).sum(-1)
     return np.bincount(owner, sums, len(ids)) / np.log(10)
 
 
