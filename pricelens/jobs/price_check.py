@@ -17,7 +17,7 @@ from ..operators.graph import connected_components
 from ..plans import price_check as pc
 from ..sources import details as det
 from ..sources import search
-from ..session import materialize
+from ..session import materialize, scratch_path
 from .common import Tables, day_window, default_as_of, fetch_days, latest_nonempty_rows
 
 
@@ -103,11 +103,14 @@ def undercut_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_matches_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """The price match of every snapshot day, each by its own costs and tags."""
+    """The price match of every snapshot day, each by its own costs and tags, stored by day."""
     t = Tables(spark, root)
-    return pc.price_matches_backfill(_listings(t), t.costs, t.products, t.priority).select(
+    matches = pc.price_matches_backfill(_listings(t), t.costs, t.products, t.priority).select(
         "snapshot_day", "product_id", "url", "similarity", "comp_price", "cogs", "pack_count", "price_gap",
         "pareto_tag")
+    path = scratch_path(spark, "price-matches-by-day")
+    matches.write.partitionBy("snapshot_day").parquet(path)
+    return spark.read.schema(matches.schema).parquet(path).select(*matches.columns)
 
 
 # Sources ------------------------------------------------------------------
@@ -379,3 +382,10 @@ def match_quality_review(spark: SparkSession, root: str) -> DataFrame:
     pairs = _listings(t).join(t.products.select("product_id", "product_name"), "product_id").select(
         "product_id", "listing_id", "product_name", "name", "snapshot_day")
     return review_matches(pairs)
+
+
+def undercutting_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Nearby sellers offering own products below cost, over all days."""
+    from ..operators.market import undercutting_sellers as sellers
+    t = Tables(spark, root)
+    return sellers(pc.price_matches_backfill(_listings(t), t.costs, t.products, t.priority))

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import clean_name, normalize_price, promo_period, sold_from_labels, unit_size
+from ..functions.similarity import normalized_for_trigrams, trigrams
+from ..functions.text import clean_name, promo_period, sold_from_labels, unit_size
 from ..operators import history, ranking, snapshots
 from ..operators.graph import connected_components
 from ..operators.pairs import similar_pairs
@@ -186,10 +187,16 @@ def cross_shop_product_groups(spark: SparkSession, root: str) -> DataFrame:
     keyed = nodes.select(
         F.concat_ws("|", "source", "competitor_id").alias("node"),
         clean_name("product").alias("name"), unit_size("product").alias("unit_size")).filter(
-        F.col("unit_size").isNotNull() & F.col("name").isNotNull())
-    edges = similar_pairs(keyed, "node", "name", ["unit_size"], 90).select(
+        F.col("unit_size").isNotNull() & F.col("name").isNotNull()).withColumn(
+        "sized_name", F.concat_ws("|", "unit_size", "name")).filter(
+        F.size(trigrams(normalized_for_trigrams(F.col("name")))) > 0)
+    # Each distinct name is compared once, however many listings carry it.
+    edges = similar_pairs(keyed, "sized_name", "name", ["unit_size"], 90).select(
         F.col("left_id").alias("src"), F.col("right_id").alias("dst"))
-    labels = connected_components(edges)
+    linked = connected_components(edges).select(F.col("node").alias("sized_name"), F.col("label").alias("names"))
+    grouped = keyed.join(linked, "sized_name", "left").select("node", F.coalesce("names", "sized_name").alias("names"))
+    first = grouped.groupBy("names").agg(F.min("node").alias("label"), F.count("*").alias("n")).filter("n > 1")
+    labels = grouped.join(first, "names").select("node", "label")
     prices = latest.select(F.concat_ws("|", "source", "competitor_id").alias("node"), "source", "competitor_id",
                            "sale_price")
     members = prices.join(labels, "node")
@@ -200,11 +207,9 @@ def cross_shop_product_groups(spark: SparkSession, root: str) -> DataFrame:
         groups, "group_id").select("source", "competitor_id", "group_id", "group_size", "min_price", "max_price")
 
 
-def normalize_shop_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Shop listing price texts as whole rupiah."""
-    flat = src.flatten_shop_listings(Tables(spark, root).shop_page_responses)
-    return flat.select(F.col("sale_price_text").alias("price_text"),
-                       normalize_price("sale_price_text").alias("price"))
+def discount_claim_check(spark: SparkSession, root: str) -> DataFrame:
+    """Claimed normal prices of discounted listings against their last 30 days."""
+    return history.discount_claims(listing_price_history(spark, root))
 
 
 def top_discounts(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
