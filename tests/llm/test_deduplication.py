@@ -71,6 +71,16 @@ def test_lines_on_many_sites_go(spark):
     assert found == want
 
 
+def test_repeated_blocks_go_and_copied_documents_stay(spark):
+    block = "Share this page with all your friends\nRead our rules before you write here\n\nAll rights belong to their owners today"
+    own = "Text number {0} has many words of its own\nand line {0} goes on about something else entirely"
+    article = [f"Sentence {i} of an article that other sites took over" for i in range(20)]
+    rows = [(i, own.format(i) + "\n" + block) for i in range(12)]
+    rows += [(50 + i, "\n".join([*article[:i], f"Sentence changed by editor {i} of this site", *article[i + 1 :]])) for i in range(12)]
+    found = {r.doc.doc_id: r.text for r in line_dedup.drop_spread_lines(documents(spark, rows)).collect()}
+    assert found == {i: t if i in (0, *range(50, 62)) else own.format(i) + "\n" for i, t in rows}
+
+
 def test_matches_equal_brute_force(spark):
     pick = random.Random(3)
     words = [f"w{i}" for i in range(12)]
