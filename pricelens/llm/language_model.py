@@ -4,14 +4,15 @@ The model reads subwords of lower-case words. One attention layer looks at the
 ``CONTEXT`` subwords before each place; a softmax over ``CLASSES`` classes,
 times the subword's share of its class, gives a probability for every subword
 of the vocabulary. Windows overlap, so each subword is scored once and with
-context. Counts of words and subwords cover all training texts, and each of
-them gives a window to the training. The tasks train side by side, and their
-weights are averaged after every round.
+context. Counts and training cover every subword of the training texts, in the
+same windows as scoring. The tasks train side by side, and their weights are
+averaged after every round.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..session import read_table, stored
 from .quality_rules import Pieces, read_vocabulary
-from .texts import with_text_columns
+from .texts import TEXTS_AT_ONCE, with_text_columns
 from .words import lower_words
 
 CONTEXT, STRIDE = 32, 24
@@ -31,6 +32,8 @@ ROUNDS, BATCH, RATE = 3, 32, 0.02
 FREQUENT = 4_000_000
 # Windows scored at once: so few that their scores stay in a core's cache.
 WINDOWS_AT_ONCE = 64
+# Windows shuffled and trained on together; it bounds a task's memory.
+WINDOWS_IN_MEMORY = 20_000
 # Words a task counts before it passes the counts on.
 COUNTED = 400_000
 END = b"\n"  # stands for the end of a text; no word can equal it
@@ -90,7 +93,10 @@ def gradients(w: dict, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.
     to_x = to_key @ w["key"].T + to_value @ w["value"].T
     to_x[:, CONTEXT - STRIDE :] += to_last + to_query @ w["query"].T
     g |= {"place": to_x.sum(0), "embed": np.zeros_like(w["embed"])}
-    np.add.at(g["embed"], inputs.ravel(), flat(to_x))
+    order = np.argsort(inputs, axis=None)
+    row = inputs.ravel()[order]
+    first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
+    g["embed"][row[first]] = np.add.reduceat(flat(to_x)[order], first)
     return g
 
 
@@ -109,21 +115,52 @@ class Vocabulary:
         self.log_share = np.log((counts + 0.5) / total[self.of_class])
 
 
-def train_part(w: dict, vocabulary: Vocabulary, windows: np.ndarray, rate: float) -> dict[str, np.ndarray]:
-    """Weights after one pass over ``windows``: rows of ``CONTEXT`` + 1 subwords, -1 after the end."""
+def cut_windows(ids: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows that cover each sequence: their inputs, the ``STRIDE`` subwords to predict (-1 for none) and the sequence's number.
+
+    Every subword is predicted once. ``end`` stands before the start of a sequence.
+    """
+    windows, targets, owner = [], [], []
+    for number, seq in enumerate(ids):
+        blocks = -(-len(seq) // STRIDE)
+        padded = np.full(blocks * STRIDE + CONTEXT - STRIDE + 1, end)
+        padded[CONTEXT - STRIDE + 1 : CONTEXT - STRIDE + 1 + len(seq)] = seq
+        windows.append(padded[np.arange(blocks)[:, None] * STRIDE + np.arange(CONTEXT)])
+        after = np.full(blocks * STRIDE, -1)
+        after[: len(seq)] = seq
+        targets.append(after.reshape(-1, STRIDE))
+        owner.append(np.full(blocks, number))
+    return np.concatenate(windows), np.concatenate(targets), np.concatenate(owner)
+
+
+def train_part(w: dict, vocabulary: Vocabulary, sequences: Iterable[np.ndarray], rate: float, seed: int) -> tuple[dict[str, np.ndarray], int]:
+    """Weights after one pass over all windows of ``sequences``, and the number of windows."""
     w, speed = {k: v.copy() for k, v in w.items()}, {k: np.full_like(v, 1e-6) for k, v in w.items()}
-    there = windows >= 0
-    inputs = np.where(there, vocabulary.input[windows], 0)[:, :-1]
-    targets = np.where(there, vocabulary.of_class[windows], -1)[:, CONTEXT - STRIDE + 1 :]
-    for at in range(0, len(windows), BATCH):
-        for k, g in gradients(w, inputs[at : at + BATCH], targets[at : at + BATCH]).items():
-            speed[k] = 0.99 * speed[k] + 0.01 * g * g
-            w[k] -= np.float32(rate) * g / (np.sqrt(speed[k]) + np.float32(1e-4))
-    return w
+    pick, count = np.random.default_rng(seed), 0
+
+    def train(held):
+        windows, targets, _ = cut_windows(held, len(vocabulary.input) - 1)
+        order = pick.permutation(len(windows))
+        inputs, classes = vocabulary.input[windows[order]], np.where(targets >= 0, vocabulary.of_class[targets], -1)[order]
+        for at in range(0, len(order), BATCH):
+            for k, g in gradients(w, inputs[at : at + BATCH], classes[at : at + BATCH]).items():
+                speed[k] = 0.99 * speed[k] + 0.01 * g * g
+                w[k] -= np.float32(rate) * g / (np.sqrt(speed[k]) + np.float32(1e-4))
+        return len(order)
+
+    held, size = [], 0
+    for seq in sequences:
+        for at in range(0, len(seq), STRIDE * WINDOWS_IN_MEMORY):
+            held.append(seq[at : at + STRIDE * WINDOWS_IN_MEMORY])
+            size += -(-len(held[-1]) // STRIDE)
+            if size >= WINDOWS_IN_MEMORY:
+                count += train(held)
+                held, size = [], 0
+    return w, count + (train(held) if held else 0)
 
 
 def _gather(docs: DataFrame, text_col: str, model: bytes) -> DataFrame:
-    """Counts of words (kind 0, by hash) and subwords (1, by id), and a training window of each text (2)."""
+    """Counts of words (kind 0, by hash) and subwords (1, by id), and the subwords of each text (2)."""
     schema = "kind int, key long, times long, part array<int>"
 
     def run(batches):
@@ -153,27 +190,22 @@ def _gather(docs: DataFrame, text_col: str, model: bytes) -> DataFrame:
                                                pa.array(times, pa.int64()), parts], ["kind", "key", "times", "part"])
 
         for batch in batches:
-            parts, starts = [], []
-            for text in batch.column(0).to_pylist():
-                found = lower_words(text)
-                words.update(found)
-                words[END] += 1
-                start = xxhash.xxh3_64_intdigest(text or b"") % (len(found) + 1)
-                start = start if start >= 8 and len(found) > 40 else 0
-                starts.append((found[start : start + CONTEXT], start == 0, start + CONTEXT >= len(found)))
-                if len(words) >= COUNTED:
-                    yield from flush()
-            for own, first, last in zip(pieces.numbers([s[0] for s in starts]), *list(zip(*starts))[1:]):
-                before = [end] * (CONTEXT - STRIDE + 1) if first else []
-                parts.append((before + pieces.of(own).tolist() + [end] * last + [-1] * CONTEXT)[: CONTEXT + 1])
-            yield rows(2, np.zeros(len(parts), np.int64), np.zeros(len(parts), np.int64), parts)
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                texts = [lower_words(text) for text in batch.column(0).slice(at, TEXTS_AT_ONCE).to_pylist()]
+                for found in texts:
+                    words.update(found)
+                    words[END] += 1
+                    if len(words) >= COUNTED:
+                        yield from flush()
+                parts = [np.append(pieces.of(own), end).astype(np.int32) for own in pieces.numbers(texts)]
+                yield rows(2, np.zeros(len(parts), np.int64), np.zeros(len(parts), np.int64), parts)
         yield from flush()
 
     return docs.select(F.col(text_col).cast("binary")).mapInArrow(run, schema)
 
 
 def fit(parts: DataFrame, subwords: int) -> tuple[Vocabulary, dict[str, np.ndarray]]:
-    """Train on the windows of all texts, averaging the tasks' weights after each of ``ROUNDS`` rounds."""
+    """Train on all subwords of all texts, averaging the tasks' weights after each of ``ROUNDS`` rounds."""
     counts = np.zeros(subwords + 1)
     for key, times in parts.filter("kind = 1").groupBy("key").agg(F.sum("times")).collect():
         counts[key] = times
@@ -181,16 +213,14 @@ def fit(parts: DataFrame, subwords: int) -> tuple[Vocabulary, dict[str, np.ndarr
     edges = np.cumsum([0] + [int(np.prod(s)) for s in _SHAPES.values()])
     for turn in range(ROUNDS):
         def run(batches, w=w, turn=turn):
-            windows = [np.array(b.column(0).to_pylist(), np.int64) for b in batches if b.num_rows]
-            if windows:
-                windows = np.random.default_rng(turn).permutation(np.concatenate(windows))
-                done = train_part(w, vocabulary, windows, RATE / (1 + 2 * turn))
+            sequences = (part.values.to_numpy() for b in batches for part in b.column(0))
+            done, count = train_part(w, vocabulary, sequences, RATE / (1 + 2 * turn), turn)
+            if count:
                 flat = np.concatenate([done[k].ravel() for k in _SHAPES]).astype(np.float64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * len(windows)),
-                                                  pa.array(np.full(len(flat), len(windows)))], ["i", "v", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * count),
+                                                  pa.array(np.full(len(flat), count))], ["i", "v", "n"])
 
-        windows = parts.filter("kind = 2").select("part")
-        found = windows.mapInArrow(run, "i long, v double, n long").groupBy("i").agg(
+        found = parts.filter("kind = 2").select("part").mapInArrow(run, "i long, v double, n long").groupBy("i").agg(
             (F.sum("v") / F.sum("n")).alias("v")).toPandas().sort_values("i")
         if len(found):
             flat = found["v"].to_numpy(np.float32)
@@ -200,18 +230,7 @@ def fit(parts: DataFrame, subwords: int) -> tuple[Vocabulary, dict[str, np.ndarr
 
 def text_log_probability(ids: list[np.ndarray], vocabulary: Vocabulary, w: dict) -> np.ndarray:
     """log10 probability of each sequence of subwords; each sequence ends with the end of the text."""
-    end = len(vocabulary.input) - 1
-    windows, targets, owner = [], [], []
-    for number, seq in enumerate(ids):
-        blocks = -(-len(seq) // STRIDE)
-        padded = np.full(blocks * STRIDE + CONTEXT - STRIDE + 1, end)
-        padded[CONTEXT - STRIDE + 1 : CONTEXT - STRIDE + 1 + len(seq)] = seq
-        windows.append(padded[np.arange(blocks)[:, None] * STRIDE + np.arange(CONTEXT)])
-        after = np.full(blocks * STRIDE, -1)
-        after[: len(seq)] = seq
-        targets.append(after.reshape(-1, STRIDE))
-        owner.append(np.full(blocks, number))
-    windows, targets, owner = np.concatenate(windows), np.concatenate(targets), np.concatenate(owner)
+    windows, targets, owner = cut_windows(ids, len(vocabulary.input) - 1)
     inputs, classes, shares = vocabulary.input[windows], vocabulary.of_class[targets], vocabulary.log_share[targets]
     sums = np.empty(len(windows))
     for at in range(0, len(windows), WINDOWS_AT_ONCE):

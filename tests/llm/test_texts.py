@@ -47,6 +47,16 @@ def test_language_model(spark):
     assert sorted(got, key=str) == sorted(want, key=str) and all(r.score < 0 for r in found)
 
 
+def test_training_covers_whole_texts(monkeypatch):
+    seen = []
+    monkeypatch.setattr(language_model, "gradients", lambda w, inputs, targets: seen.append(targets) or {})
+    vocabulary = language_model.Vocabulary(np.arange(60.0, 0, -1))
+    texts = [np.arange(1000) % 60, np.array([59]), np.arange(77) % 50]
+    language_model.train_part(language_model.first_weights(), vocabulary, texts, 0.1, 0)
+    found = np.concatenate([t.ravel() for t in seen])
+    assert sorted(found[found >= 0]) == sorted(np.concatenate(texts))
+
+
 def test_subword_probabilities_sum_to_one():
     counts = np.random.default_rng(1).integers(0, 50, 5001)
     vocabulary, weights = language_model.Vocabulary(counts), language_model.first_weights()
