@@ -8,6 +8,8 @@ are tokens that repeat or resemble an earlier one, however far apart.
 Loopy message passing then makes the labels of a document agree. Tokens that a
 pattern found keep their label. The field's potentials are learned from how
 often shapes and pairs of labels occur in all documents, piece by piece.
+A token that ends in the same ``TAIL`` digits as a match counts as unlabelled:
+that no pattern accepts its shape is no evidence against it.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from .texts import with_text_columns
 
 KINDS = ("email", "ip", "card", "phone")
 SHAPES, ROUNDS = 4096, 10
+# Last digits by which longer numbers are taken to be the same.
+TAIL = 7
 # Probability from which a token that no pattern found becomes a span.
 CONFIDENCE = 0.9
 
@@ -71,7 +75,7 @@ class Graph:
 
     def __init__(self, text: str, spans: list[tuple[int, int, int]]):
         self.places, self.labels, self.shapes = [], [], []
-        chain, skip, last, at = [], [], {}, 0
+        chain, skip, same, last, at = [], [], [], {}, 0
         by_start = sorted(spans)
         for match in _TOKEN.finditer(text):
             token = match[0].rstrip(".:!?)]}").lstrip("([{")
@@ -85,14 +89,21 @@ class Graph:
             if node and start - self.places[-1][1] <= 2:
                 chain.append((node - 1, node))
             digits = re.sub("[^0-9]", "", token)
-            key = digits[-7:] if len(digits) >= 7 else token.lower()
+            key = digits[-TAIL:] if len(digits) >= TAIL else token.lower()
             if key in last:
-                skip.append((last[key], node))
+                (same if len(digits) >= TAIL else skip).append((last[key], node))
             last[key] = node
             self.places.append((start, end))
             self.labels.append(label)
             self.shapes.append(shape(token))
-        self.edges = [np.array(x, np.int64).reshape(-1, 2) for x in (chain, skip)]
+        self.edges = [np.array(x, np.int64).reshape(-1, 2) for x in (chain, skip, same)]
+
+    def unlabelled(self) -> list[int]:
+        """Tokens without a match that end in the same digits as one with a match."""
+        reached, same = [y > 0 for y in self.labels], self.edges[2].tolist()
+        for a, b in same + [(b, a) for a, b in reversed(same)]:
+            reached[b] |= reached[a]
+        return [i for i, y in enumerate(self.labels) if reached[i] and not y]
 
 
 def shape(token: str) -> int:
@@ -108,14 +119,19 @@ def factor_counts(text: bytes | None) -> Counter:
     if text and _MAYBE.search(text):
         text = text.decode("utf-8", "replace")
         graph = Graph(text, pattern_spans(text))
-        counts.update(5 * s + y for s, y in zip(graph.shapes, graph.labels))
+        unknown = set(graph.unlabelled())
+        counts.update(5 * s + y for i, (s, y) in enumerate(zip(graph.shapes, graph.labels)) if i not in unknown)
         for kind, edges in enumerate(graph.edges):
-            counts.update(5 * SHAPES + 25 * kind + 5 * graph.labels[a] + graph.labels[b] for a, b in edges.tolist())
+            counts.update(5 * SHAPES + 25 * kind + 5 * graph.labels[a] + graph.labels[b] for a, b in edges.tolist()
+                          if a not in unknown and b not in unknown)
     return counts
 
 
 def learn(docs: DataFrame, text_col: str = "text") -> tuple[np.ndarray, np.ndarray]:
-    """Log potentials of labels given shapes, and of pairs of labels on both kinds of edges."""
+    """Log potentials of labels given shapes, and of pairs of labels on each kind of edge.
+
+    The last row of the first is for unlabelled tokens, whatever their shape.
+    """
     def start():
         def compute(texts):
             total = sum(map(factor_counts, texts), Counter())
@@ -124,26 +140,28 @@ def learn(docs: DataFrame, text_col: str = "text") -> tuple[np.ndarray, np.ndarr
         return compute
 
     counted = with_text_columns(docs, text_col, "factor array<int>, times array<long>", start, carry=[docs.columns[0]])
-    totals = np.zeros(5 * SHAPES + 50)
+    totals = np.zeros(5 * SHAPES + 75)
     for factor, times in counted.select(F.explode(F.arrays_zip("factor", "times")).alias("x")).groupBy("x.factor").agg(
             F.sum("x.times")).collect():
         totals[factor] = times
-    shapes, pairs = totals[: 5 * SHAPES].reshape(-1, 5), totals[5 * SHAPES :].reshape(2, 5, 5)
+    shapes, pairs = totals[: 5 * SHAPES].reshape(-1, 5), totals[5 * SHAPES :].reshape(3, 5, 5)
     prior = (shapes.sum(0) + 1) / (shapes.sum() + 5)
     alone = np.log((shapes + 2 * prior) / (shapes.sum(1, keepdims=True) + 2))
     joint = (pairs + 0.1) / (pairs + 0.1).sum((1, 2), keepdims=True)
+    alone = np.vstack([alone, np.log((joint[2].sum(0) + joint[2].sum(1)) / 2)])
     return alone, np.log(joint / joint.sum(2, keepdims=True) / joint.sum(1, keepdims=True))
 
 
 def infer(graph: Graph, alone: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """Probability of each label for each token, by loopy message passing."""
     local = alone[graph.shapes].copy()
+    local[graph.unlabelled()] = alone[SHAPES]
     known = np.flatnonzero(graph.labels)
     local[known] = -50.0
     local[known, np.array(graph.labels)[known]] = 0.0
     edges = np.concatenate(graph.edges)
     source, target = np.concatenate([edges, edges[:, ::-1]]).T
-    kinds = np.repeat([0, 1], [len(x) for x in graph.edges])
+    kinds = np.repeat([0, 1, 2], [len(x) for x in graph.edges])
     table = np.concatenate([pairs[kinds], pairs[kinds].transpose(0, 2, 1)])
     back = np.roll(np.arange(len(source)), len(edges))
     message = np.zeros((len(source), 5))

@@ -119,3 +119,14 @@ def test_personal_data(spark):
         ("ann.b@mail.example.org", "email"), ("10.0.0.25", "ip"), ("+1 (017) 555-7713", "phone"), ("4111 1111 1111 1111", "card")]
     assert all(set(map(tuple, r.patterns)) <= set(map(tuple, r.spans)) for r in found.values())
     assert not any(found[i].spans for i in (None, 1, 2, 3, 4))
+
+
+@pytest.mark.parametrize("others", [10, 5000])
+def test_repeats_without_prefix_are_found_in_any_table(spark, others):
+    # Numbers made up for this test.
+    text = "Call +6281234567890 today. The number 081234567890 is the same one, 089900112233 is not"
+    rows = [(i, f"Call +62812{i:08d} now, again +62812{i:08d}", "en") for i in range(30)]
+    rows += [(100 + i, f"Order 0877{i:08d} was sent", "en") for i in range(others)] + [(9999, text, "en")]
+    found = {r.doc.doc_id: r.spans for r in personal_data.find_personal_data(documents(spark, rows)).collect()}
+    assert [text[s["start"] : s["end"]] for s in found[9999]] == ["+6281234567890", "081234567890"]
+    assert not any(found[100 + i] for i in range(others))
