@@ -31,6 +31,8 @@ from .words import WordIds, lower_words, shingles
 TREES, DEPTH, LEAST_DEPTH = 12, 8, 2
 # Rows of one region that are compared with each other; a larger region is split by a longer prefix.
 REGION = 200
+# Rows on either side that a row is compared with in any case, however many share its prefix.
+NEAREST = 4
 # Share of equal signature values that makes two classes candidates: four standard errors under 0.75.
 AGREEMENT = 0.57
 HUBS, MEMBERS = 256, 2048
@@ -129,7 +131,10 @@ def region_links(tree: np.ndarray, label: np.ndarray, marks: np.ndarray) -> tupl
 
     A region is a run of rows of a tree that share a prefix. Where it holds
     more than ``REGION`` rows the prefix grows; rows that crowd together at
-    full depth are compared with the ``REGION`` rows after them.
+    full depth are compared with the ``REGION`` rows after them. A row that
+    differs from a crowd before the region is small enough would be left
+    alone, so each row is also compared with the ``NEAREST`` rows on either
+    side that share at least ``LEAST_DEPTH`` values with it.
     """
     count = len(tree)
     same = (tree[1:] == tree[:-1])[:, None] & (label[1:] == label[:-1])
@@ -141,6 +146,9 @@ def region_links(tree: np.ndarray, label: np.ndarray, marks: np.ndarray) -> tupl
         settled = is_open & (np.repeat(sizes, sizes) <= (REGION if depth < DEPTH else count))
         end[settled] = np.repeat(edges[1:], sizes)[settled]
         is_open &= ~settled
+        if depth == LEAST_DEPTH:
+            nearest = np.minimum(row + NEAREST + 1, np.repeat(edges[1:], sizes))
+    end = np.maximum(end, nearest)
     root = row.copy()
 
     def find(x):

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from pricelens.llm import decontamination, line_dedup, mixing, near_dedup
@@ -54,6 +55,13 @@ def test_components_equal_brute_force(spark, monkeypatch, hubs, region):
     assert sorted(((r.id, r.n_shingles, r.component_id) for r in found), key=str) == brute_components(rows)
 
 
+def test_a_row_apart_from_a_crowd_is_compared():
+    label = np.ones((500, near_dedup.DEPTH), ">u2")
+    label[-1, near_dedup.LEAST_DEPTH :] = 2
+    child, root = near_dedup.region_links(np.zeros(500, int), label, np.ones((500, near_dedup.TREES * near_dedup.DEPTH), np.uint8))
+    assert set(child) == set(range(1, 500)) and set(root) == {0}
+
+
 def test_one_of_each_group_stays(spark):
     docs = documents(spark, ODD[:6] + [(20, "a b c d e f"), (21, "A b c d e f")])
     kept = near_dedup.keep_one_of_each(docs)
