@@ -4,7 +4,8 @@ Sets within a distance share a whole part of themselves: if their values are
 dealt over more parts than the two sets may differ in, one part must be equal.
 Sets that share a part form a space, and no link leads out of it.
 
-Within a space, pivots are compared with every set. Sets settle in the Voronoi
+Spaces are first narrowed down to sets that also share one of their rarest
+values. Within a space, pivots are compared with every set. Sets settle in the Voronoi
 region of their nearest pivot, or outside where none is near. By the triangle
 inequality a set can only have links into regions whose pivot is not much
 farther away than its nearest one, so it is copied to those. Regions are joined
@@ -23,7 +24,7 @@ from itertools import count, groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
@@ -128,10 +129,32 @@ class Links:
         self.root[max(a, b)] = min(a, b)
 
 
+def rare_groups(sets: list[np.ndarray], similarity: int) -> list[np.ndarray]:
+    """Groups of sets that no link leads out of: linked sets share one of their rarest values.
+
+    Sets that have only common values in common, such as a passage that many
+    texts quote, are told apart by this.
+    """
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, value, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.lexsort((value, times[value], owner))
+    rank = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    rare = order[rank <= np.repeat(sizes * (100 - similarity) // 100, sizes)]
+    rare = rare[np.argsort(value[rare], kind="stable")]
+    same = value[rare[1:]] == value[rare[:-1]]
+    groups = Links(len(sets))
+    for a, b in np.unique(np.stack([owner[rare[:-1]][same], owner[rare[1:]][same]], axis=1), axis=0).tolist():
+        groups.join(a, b)
+    labels = np.array([groups.find(x) for x in range(len(sets))])
+    order = np.argsort(labels, kind="stable")
+    return [g for g in np.split(order, np.flatnonzero(np.diff(labels[order])) + 1) if len(g) > 1]
+
+
 def connect(sets: list[np.ndarray], similarity: int) -> list[int]:
     """The component of each set: the number of the first set that links lead to."""
     links, sizes, reach = Links(len(sets)), np.array([len(s) for s in sets]), 1 - similarity / 100
-    waiting = [np.arange(len(sets))]
+    waiting = rare_groups(sets, similarity)
     while waiting:
         region = waiting.pop()
         labels = [links.find(x) for x in region.tolist()]
@@ -220,6 +243,26 @@ def _joined(members: DataFrame, similarity: int) -> DataFrame:
         run, "a binary, b binary")
 
 
+def _rare_spaces(sets: DataFrame, similarity: int) -> DataFrame:
+    """``sets`` in the groups of ``rare_groups``, found by Spark for each space; single sets are left out."""
+    def run(batches):
+        for batch in batches:
+            values = [np.frombuffer(v, np.int64) for v in batch.column(2).to_pylist()]
+            owner = np.repeat(np.arange(len(values)), [len(v) for v in values])
+            yield pa.RecordBatch.from_arrays([*(batch.column(i).take(pa.array(owner)) for i in (0, 1, 3)), pa.array(np.concatenate(values))],
+                                             ["space", "set_key", "n", "value"])
+
+    values = sets.select("space", "set_key", "shingles", "n").mapInArrow(run, "space long, set_key binary, n long, value long")
+    times = values.groupBy("space", "value").agg(F.count("*").alias("times"))
+    rarest = Window.partitionBy("set_key").orderBy("times", "value")
+    rare = stored(values.join(times, ["space", "value"]).withColumn("rank", F.row_number().over(rarest)).filter(
+        (F.col("times") > 1) & (F.col("rank") <= F.floor(F.col("n") * (100 - similarity) / 100) + 1)).select("space", "value", "set_key"), "rare-values")
+    first = rare.groupBy("space", "value").agg(F.min("set_key").alias("a"))
+    edges = rare.join(first, ["space", "value"]).filter("a != set_key").select("a", F.col("set_key").alias("b")).distinct()
+    groups = connected_components(edges, "a", "b")
+    return sets.join(groups, F.col("set_key") == F.col("node")).select(F.xxhash64("label").alias("space"), "set_key", "n", "shingles")
+
+
 def _split(members: DataFrame, links: DataFrame, similarity: int, turn: int) -> DataFrame:
     """Compare pivots with all sets of large spaces.
 
@@ -291,7 +334,9 @@ def _links(sets: DataFrame, similarity: int) -> DataFrame:
             return links
         members = members.join(large, "space", "left_semi")
         if not turn:
-            members = sets = stored(members.dropDuplicates(["set_key"]), "large-sets")
+            sets = stored(members.dropDuplicates(["set_key"]), "large-sets")
+            members = stored(_rare_spaces(sets, similarity), "rare-spaces")
+            continue
         compared = stored(_split(members, links, similarity, turn), "regions")
         links = links.unionByName(compared.filter("region is null and a != b").select("a", "b"))
         whole = F.col("region") == F.col("space")

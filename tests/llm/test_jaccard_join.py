@@ -27,7 +27,7 @@ def edited_copies(groups, copies, edits, seed=1):
 def sets_of(rows, width=4):
     out = []
     for _, text in rows:
-        words = (text or "").lower().split()
+        words = (text or "").encode().lower().split()
         out.append({tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set())
     return out
 
