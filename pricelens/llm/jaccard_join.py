@@ -200,11 +200,38 @@ def _sketches(docs: DataFrame, width: int, similarity: int) -> DataFrame:
 
 
 def _spaces(rows: DataFrame) -> DataFrame:
-    """(node, label): the space of each set that shares a part with another set."""
-    parts = rows.filter("parts is not null").select("set_key", F.explode("parts").alias("part"))
-    several = parts.groupBy("part").agg(F.min("set_key").alias("a"), F.max("set_key").alias("last")).filter("a != last")
-    edges = parts.join(several.select("part", "a"), "part").filter("a != set_key").select("a", F.col("set_key").alias("b")).distinct()
-    return connected_components(edges, "a", "b")
+    """(node, label): the space of each set that shares a part with another set; nodes are hashes of set keys.
+
+    Parts travel once, sorted into ranges, so a part of very many sets is
+    spread over several tasks. A task links the sets of each part to the first
+    one it sees, and hands on the first of its outermost parts, which may go
+    on in the next range.
+    """
+    parts = rows.filter("parts is not null").select(F.explode("parts").alias("part"), F.xxhash64("set_key").alias("node"))
+
+    def run(batches):
+        last, edges, ends = None, [], []
+        for batch in filter(len, batches):
+            part, node = (c.to_numpy() for c in batch.columns)
+            starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+            first = node[starts]
+            if last is None:
+                ends.append((part[0], first[0]))
+            elif last[0] == part[0]:
+                first[0] = last[1]
+            last = part[-1], first[-1]
+            first = np.repeat(first, np.diff(np.append(starts, len(part))))
+            links = np.unique(np.stack([first, node], axis=1)[first != node], axis=0)
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(links), pa.int64()), pa.array(links[:, 0]), pa.array(links[:, 1])], ["part", "a", "b"])
+        if last:
+            ends.append(last)
+            yield pa.RecordBatch.from_arrays([pa.array([e[i] for e in ends], pa.int64()) for i in (0, 1, 1)], ["part", "a", "b"])
+
+    found = stored(parts.repartitionByRange("part", "node").sortWithinPartitions("part", "node").mapInArrow(
+        run, "part long, a long, b long"), "part-links")
+    ends = found.filter("part is not null").select("part", "b")
+    across = ends.join(ends.groupBy("part").agg(F.min("b").alias("a")), "part").filter("a != b")
+    return connected_components(found.filter("part is null").select("a", "b").unionByName(across.select("a", "b")).distinct(), "a", "b")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -362,8 +389,8 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     classes = stored(rows.filter("n_shingles > 0").groupBy("set_key").agg(
         F.min("id").alias("id"), F.min(F.struct("id", "text_key")).alias("first"), F.max("n_shingles").alias("n")), "set-classes")
     spaces = _spaces(rows)
-    wanted = stored(classes.join(spaces, F.col("set_key") == F.col("node")).select(
-        F.xxhash64("label").alias("space"), "set_key", "n", F.col("first.id").alias("first_id"), F.col("first.text_key").alias("first_key")), "spaces")
+    wanted = stored(classes.join(spaces, F.xxhash64("set_key") == F.col("node")).select(
+        F.col("label").alias("space"), "set_key", "n", F.col("first.id").alias("first_id"), F.col("first.text_key").alias("first_key")), "spaces")
     sets = stored(_sets(texts, wanted, width), "sets")
     linked = connected_components(_links(sets, similarity), "a", "b")
     of_class = classes.select("set_key", "id").join(linked, F.col("set_key") == F.col("node"), "left").select(
