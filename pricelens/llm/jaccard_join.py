@@ -4,8 +4,9 @@ Sets within a distance share a whole part of themselves: if their values are
 dealt over more parts than the two sets may differ in, one part must be equal.
 Sets that share a part form a space, and no link leads out of it.
 
-Spaces are first narrowed down to sets that also share one of their rarest
-values. Within a space, pivots are compared with every set. Sets settle in the Voronoi
+Sets with too many values that no other set of their space has are left out,
+and a task first tells apart the sets that share none of their rarest values.
+Then pivots are compared with every set. Sets settle in the Voronoi
 region of their nearest pivot, or outside where none is near. By the triangle
 inequality a set can only have links into regions whose pivot is not much
 farther away than its nearest one, so it is copied to those. Regions are joined
@@ -24,7 +25,7 @@ from itertools import count, groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
@@ -270,24 +271,31 @@ def _joined(members: DataFrame, similarity: int) -> DataFrame:
         run, "a binary, b binary")
 
 
-def _rare_spaces(sets: DataFrame, similarity: int) -> DataFrame:
-    """``sets`` in the groups of ``rare_groups``, found by Spark for each space; single sets are left out."""
-    def run(batches):
+def _peeled(sets: DataFrame, similarity: int) -> DataFrame:
+    """``sets`` without those that have too many values of their own to be linked in their space.
+
+    What is left may have more values of its own than before, so peeling can
+    be repeated. The sets left are dealt into new spaces.
+    """
+    def values(batches):
         for batch in batches:
-            values = [np.frombuffer(v, np.int64) for v in batch.column(2).to_pylist()]
-            owner = np.repeat(np.arange(len(values)), [len(v) for v in values])
-            yield pa.RecordBatch.from_arrays([*(batch.column(i).take(pa.array(owner)) for i in (0, 1, 3)), pa.array(np.concatenate(values))],
-                                             ["space", "set_key", "n", "value"])
-
-    values = sets.select("space", "set_key", "shingles", "n").mapInArrow(run, "space long, set_key binary, n long, value long")
-    times = values.groupBy("space", "value").agg(F.count("*").alias("times"))
-    rarest = Window.partitionBy("set_key").orderBy("times", "value")
-    rare = stored(values.join(times, ["space", "value"]).withColumn("rank", F.row_number().over(rarest)).filter(
-        (F.col("times") > 1) & (F.col("rank") <= F.floor(F.col("n") * (100 - similarity) / 100) + 1)).select("space", "value", "set_key"), "rare-values")
-    first = rare.groupBy("space", "value").agg(F.min("set_key").alias("a"))
-    edges = rare.join(first, ["space", "value"]).filter("a != set_key").select("a", F.col("set_key").alias("b")).distinct()
-    groups = connected_components(edges, "a", "b")
-    return sets.join(groups, F.col("set_key") == F.col("node")).select(F.xxhash64("label").alias("space"), "set_key", "n", "shingles")
+            found = [np.frombuffer(v, np.uint64) * np.uint64(_ODD) + np.uint64(space % 2**64)
+                     for space, v in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+            owner = pa.array(np.repeat(np.arange(len(found)), [len(v) for v in found]))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(owner), pa.array(np.concatenate(found).view(np.int64))], ["of", "value"])
+
+    def parts(batches):
+        for batch in batches:
+            found = [part_hashes(np.frombuffer(v, np.uint64), similarity) for v in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["set_key", "parts"])
+
+    of = F.xxhash64("set_key")
+    own = sets.select(of.alias("of"), "space", "shingles").mapInArrow(values, "of long, value long").groupBy("value").agg(
+        F.count("*").alias("times"), F.min("of").alias("of")).filter("times = 1").groupBy("of").agg(F.count("*").alias("own"))
+    left = stored(sets.join(own, of == F.col("of"), "left").filter(
+        F.coalesce("own", F.lit(0)) <= F.floor(F.col("n") * (100 - similarity) / 100)).select("set_key", "n", "shingles"), "peeled-sets")
+    spaces = _spaces(left.select("set_key", "shingles").mapInArrow(parts, "set_key binary, parts array<long>"))
+    return left.join(spaces, of == F.col("node")).select(F.col("label").alias("space"), "set_key", "n", "shingles")
 
 
 def _split(members: DataFrame, links: DataFrame, similarity: int, turn: int) -> DataFrame:
@@ -350,20 +358,23 @@ def _compared(space: int, pivots: list[tuple], rows: list[tuple], similarity: in
 
 def _links(sets: DataFrame, similarity: int) -> DataFrame:
     """Edges (a, b) that connect the sets (space, set_key, n, shingles) of every space as their links do."""
-    links, members = None, sets
+    links, members, before = None, sets, None
     for turn in count():
         large = stored(members.groupBy("space").agg(F.sum("n").alias("values")).filter(F.col("values") > SPACE_VALUES), "large-spaces")
-        done = large.isEmpty()
-        small = members if done else members.join(large, "space", "left_anti")
+        values = large.agg(F.sum("values")).first()[0]
+        small = members.join(large, "space", "left_anti") if values else members
         found = stored(_joined(small, similarity), "links")
         links = found if links is None else links.unionByName(found)
-        if done:
+        if not values:
             return links
         members = members.join(large, "space", "left_semi")
         if not turn:
-            sets = stored(members.dropDuplicates(["set_key"]), "large-sets")
-            members = stored(_rare_spaces(sets, similarity), "rare-spaces")
+            members = members.dropDuplicates(["set_key"])
+        if before is None or values < 0.8 * before:
+            before = values
+            members = sets = stored(_peeled(members, similarity), "space-sets")
             continue
+        before = 0
         compared = stored(_split(members, links, similarity, turn), "regions")
         links = links.unionByName(compared.filter("region is null and a != b").select("a", "b"))
         whole = F.col("region") == F.col("space")
