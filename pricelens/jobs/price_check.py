@@ -14,10 +14,11 @@ from ..functions.similarity import name_similarity
 from ..functions.text import clean_name, normalize_price, pack_count, unit_size, url_parts
 from ..operators import filters, joins, ranking, snapshots
 from ..operators.graph import connected_components
+from ..plans import coverage
 from ..plans import price_check as pc
 from ..sources import details as det
 from ..sources import search
-from ..session import materialize, scratch_path
+from ..session import materialize, scratch_path, stored
 from .common import Tables, day_window, default_as_of, fetch_days, latest_nonempty_rows
 
 
@@ -389,3 +390,17 @@ def undercutting_sellers(spark: SparkSession, root: str) -> DataFrame:
     from ..operators.market import undercutting_sellers as sellers
     t = Tables(spark, root)
     return sellers(pc.price_matches_backfill(_listings(t), t.costs, t.products, t.priority))
+
+
+def price_check_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How far each product due for a price check got on each search day."""
+    t = Tables(spark, root)
+    outcomes = stored(search.search_outcomes(t.search_responses), "search-outcomes")
+    return coverage.price_check_coverage(outcomes, t.detail_responses, t.costs, t.products, t.priority)
+
+
+def undercut_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of snapshot days on which a product was undercut, and whether they go on."""
+    t = Tables(spark, root)
+    listings = stored(_listings(t), "search-listings")
+    return coverage.undercut_streaks(listings, t.detail_responses, t.costs, t.products, t.priority)

@@ -11,6 +11,7 @@ from ..functions.text import clean_name, promo_period, sold_from_labels, unit_si
 from ..operators import history, ranking, snapshots
 from ..operators.graph import connected_components
 from ..operators.pairs import similar_pairs
+from ..plans import price_index
 from ..plans import shop_prices as sp
 from ..sources import shops as src
 from .common import Tables, latest_nonempty_rows
@@ -223,3 +224,10 @@ def top_discounts(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 def sold_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Units each shop listing is expected to sell next week, from its sold labels."""
     return history.sold_forecast(_prices(Tables(spark, root)))
+
+
+def shop_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """How the prices of each official shop compare with the own catalog's costs, day by day."""
+    t = Tables(spark, root)
+    prices = sp.shop_price_rows(t.shops, t.showcase_responses, t.shop_page_responses).filter("ok")
+    return price_index.shop_price_index(prices, t.products, t.costs)

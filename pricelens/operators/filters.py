@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.similarity import HOUSE_BRANDS
@@ -59,12 +59,21 @@ def unit_match(pairs: DataFrame, keyword_col: str = "keyword", name_col: str = "
     return pairs.filter(left == right).withColumn("match_units", F.lit("units matched"))
 
 
+def stock_above(stock: Column, min_stock: int = 50) -> Column:
+    """Whether a stock text is a run of digits above ``min_stock``."""
+    return stock.rlike(r"^[0-9]+\z") & (stock.try_cast("decimal(38,0)") > F.lit(min_stock))
+
+
 def in_stock(offers: DataFrame, min_stock: int = 50, stock_col: str = "stock") -> DataFrame:
     """Offers whose stock is a run of digits above ``min_stock``."""
-    stock = F.col(stock_col)
-    return offers.filter(stock.rlike(r"^[0-9]+\z") & (stock.try_cast("decimal(38,0)") > F.lit(min_stock)))
+    return offers.filter(stock_above(F.col(stock_col), min_stock))
+
+
+def worth_recheck(min_gap: float = 0.10, min_score: int = 50) -> Column:
+    """Whether a match's price gap and similarity are both strictly above thresholds."""
+    return (F.col("price_gap") > min_gap) & (F.col("similarity") > min_score)
 
 
 def recheck_filter(matches: DataFrame, min_gap: float = 0.10, min_score: int = 50) -> DataFrame:
-    """Matches whose price gap and similarity are both strictly above thresholds."""
-    return matches.filter((F.col("price_gap") > min_gap) & (F.col("similarity") > min_score))
+    """Matches that are worth a stock check."""
+    return matches.filter(worth_recheck(min_gap, min_score))

@@ -44,3 +44,20 @@ def lower_median(df: DataFrame, group_cols: list[str], value_col: str, min_rows:
         .groupBy(*group_cols)
         .agg(F.min(value_col).alias("median"), F.first("_n").alias("rows"))
     )
+
+
+def median(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
+    """Exact median per group; with an even number of values, the mean of the middle two.
+
+    As in ``lower_median``, the window sees one row per distinct value.
+    """
+    counts = df.filter(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count("*").alias("_c"))
+    upto = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumns({"_cum": F.sum("_c").over(upto), "_n": F.sum("_c").over(Window.partitionBy(*group_cols))})
+
+    def holds(place: Column) -> Column:
+        return ((F.col("_cum") >= place) & (F.col("_cum") - F.col("_c") < place)).cast("int")
+
+    weight = holds(F.floor((F.col("_n") + 1) / 2)) + holds(F.floor(F.col("_n") / 2) + 1)
+    return ranked.withColumn("_w", weight).filter("_w > 0").groupBy(*group_cols).agg(
+        (F.sum(F.col(value_col) * F.col("_w")) / 2).alias("median"))

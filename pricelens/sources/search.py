@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import whole_number
-from .ingest import PAYLOAD, parsed_rows
+from .ingest import PAYLOAD, parse_responses, parsed_rows
 
 FALLBACK_PREFIX = "not found using new keyword: "
 
@@ -92,6 +92,17 @@ def _listing(p, search_type, direct: bool):
     )
 
 
+def _listings_of_body():
+    """The listings of a parsed body: the direct hits, else the products of every related keyword."""
+    products = F.col(f"{PAYLOAD}.products")
+    related = F.col(f"{PAYLOAD}.related.otherRelated")
+    found = F.transform(products, lambda p: _listing(p, F.lit("found"), True))
+    fallback = F.flatten(F.filter(F.transform(related, lambda r: F.transform(
+        r.getField("product"),
+        lambda p: _listing(p, F.concat(F.lit(FALLBACK_PREFIX), r.getField("keyword")), False))), lambda x: x.isNotNull()))
+    return F.when(F.size(products) > 0, found).otherwise(fallback)
+
+
 def search_listings(responses: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Daily search-listing rows: direct hits, else related-keyword fallback.
 
@@ -101,16 +112,26 @@ def search_listings(responses: DataFrame, parsed: DataFrame | None = None) -> Da
     given; repeats stay repeats.
     """
     parsed = parse_search(responses) if parsed is None else parsed
-    products = F.col(f"{PAYLOAD}.products")
-    related = F.col(f"{PAYLOAD}.related.otherRelated")
-    found = F.transform(products, lambda p: _listing(p, F.lit("found"), True))
-    fallback = F.flatten(F.filter(F.transform(related, lambda r: F.transform(
-        r.getField("product"),
-        lambda p: _listing(p, F.concat(F.lit(FALLBACK_PREFIX), r.getField("keyword")), False))), lambda x: x.isNotNull()))
-    rows = F.when(F.size(products) > 0, found).otherwise(fallback)
     return (
-        parsed.select("product_id", "keyword", "fetched_at", F.explode(rows).alias("l"))
+        parsed.select("product_id", "keyword", "fetched_at", F.explode(_listings_of_body()).alias("l"))
         .select("product_id", "keyword", "l.*", "fetched_at")
         .withColumn("snapshot_day", F.to_date("fetched_at"))
         .select(*LISTING_COLUMNS)
     )
+
+
+def search_outcomes(responses: DataFrame) -> DataFrame:
+    """The rows of ``search_listings`` and one row for each response without any.
+
+    ``outcome`` is ``found`` or ``related`` for a listing, and ``rejected`` or
+    ``no_listings`` for a response that gave none.
+    """
+    direct = F.size(F.col(f"{PAYLOAD}.products")) > 0
+    return (
+        parse_responses(responses, "search_responses")
+        .select("product_id", "keyword", "fetched_at", "ok", direct.alias("direct"), F.explode_outer(_listings_of_body()).alias("l"))
+        .select("product_id", "keyword", "l.*", "fetched_at", F.to_date("fetched_at").alias("snapshot_day"),
+                F.when(~F.col("ok"), "rejected").when(F.col("l").isNull(), "no_listings")
+                .when(F.col("direct"), "found").otherwise("related").alias("outcome"))
+        .select(*LISTING_COLUMNS, "outcome")
+    )
