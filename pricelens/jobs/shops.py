@@ -11,8 +11,10 @@ from ..functions.text import clean_name, promo_period, sold_from_labels, unit_si
 from ..operators import history, ranking, snapshots
 from ..operators.graph import connected_components
 from ..operators.pairs import similar_pairs
-from ..plans import price_index
+from ..plans import price_index, shop_history
 from ..plans import shop_prices as sp
+from ..session import scratch_path, stored
+from ..sinks.tables import read_current
 from ..sources import shops as src
 from .common import Tables, latest_nonempty_rows
 
@@ -123,14 +125,31 @@ def sold_velocity(spark: SparkSession, root: str) -> DataFrame:
     return history.sold_velocity(_prices(Tables(spark, root)))
 
 
+def _runs_by_day(spark: SparkSession, root: str) -> list[tuple[str, DataFrame]]:
+    """The snapshot rows of each run day, oldest first, from one parse of the pages."""
+    prices = stored(_prices(Tables(spark, root)).select(*history.CURRENT_COLUMNS, "date_key"), "shop-prices")
+    days = [r[0] for r in prices.select("date_key").distinct().orderBy("date_key").collect()]
+    return [(str(day), prices.filter(F.col("date_key") == F.lit(day))) for day in days]
+
+
 def current_prices_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """One current price row per shop listing after merging every run."""
-    return history.current_price_rows(_prices(Tables(spark, root)))
+    """One current price row per shop listing after merging every run day into a keyed table."""
+    path = scratch_path(spark, "current-prices")
+    runs = _runs_by_day(spark, root)
+    for _, run in runs:
+        shop_history.merge_prices(run, path)
+    return read_current(spark, path) if runs else history.current_price_rows(_prices(Tables(spark, root)))
 
 
 def listing_history_versions(spark: SparkSession, root: str) -> DataFrame:
-    """Versioned name and price history of each shop listing."""
-    return history.listing_history_versions(history.run_observations(_prices(Tables(spark, root))))
+    """Versioned name and price history of each shop listing, extended day by day."""
+    path = scratch_path(spark, "listing-versions")
+    runs = _runs_by_day(spark, root)
+    for day, run in runs:
+        shop_history.record_versions(run, path, day)
+    if not runs:
+        return history.listing_history_versions(history.run_observations(_prices(Tables(spark, root))))
+    return shop_history.read_versions(spark, path)
 
 
 def discount_rollup(spark: SparkSession, root: str) -> DataFrame:

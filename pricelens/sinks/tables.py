@@ -1,16 +1,18 @@
 """Writing snapshot and derived tables.
 
-A stored table is a set of parts: a day, a run, or the whole table. Each write
-of a part goes to a folder of its own, and only when its files are complete
-does a row in the table's index point to them. Readers take the last written
-folder of each part. So an empty result replaces the old rows like any other,
-a failed write changes nothing, and a rerun never doubles rows. One job at a
-time may write to a table.
+A stored table is a set of parts: a day, a run, a bucket of keys, or the whole
+table. Each write puts its parts into folders of their own, and only when all
+files are complete do rows in the table's index point to them, in one step.
+Readers take the last written folder of each part, so they open the files of
+the parts or days they ask for and no others. An empty result replaces the old
+rows like any other, a failed write changes nothing, and a rerun never doubles
+rows. One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
 from collections.abc import Iterable
@@ -18,9 +20,12 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 WHOLE = "all"
-INDEX_SCHEMA = "part string, turn long, folder string"
+INDEX_SCHEMA = "part string, turn long, folder string, day date, columns string"
+# Column that names the part of a row while several parts are written at once.
+PART = "_part"
 
 
 def _index(spark: SparkSession, path: str) -> DataFrame:
@@ -33,25 +38,63 @@ def _index(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], INDEX_SCHEMA)
 
 
-def replace_part(df: DataFrame, path: str, part: str = WHOLE) -> None:
-    """Make ``df`` the rows of one part of the table in ``path``."""
-    spark = df.sparkSession
+def _new_folder(spark: SparkSession, path: str) -> tuple[int, str]:
     turn = _index(spark, path).agg(F.coalesce(F.max("turn"), F.lit(0))).first()[0] + 1
-    folder = f"{turn:09d}-{uuid.uuid4().hex}"
+    return turn, f"{turn:09d}-{uuid.uuid4().hex}"
+
+
+def _publish(spark: SparkSession, path: str, rows: list[tuple]) -> None:
+    spark.createDataFrame(rows, INDEX_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(path, "index"))
+
+
+def replace_part(df: DataFrame, path: str, part: str = WHOLE, day: dt.date | None = None) -> None:
+    """Make ``df`` the rows of one part of the table in ``path``, which belongs to ``day`` if one is given."""
+    turn, folder = _new_folder(df.sparkSession, path)
+    folder = f"{folder}/day={day}" if day else folder
     df.write.parquet(os.path.join(path, folder))
-    row = spark.createDataFrame([(part, turn, folder)], INDEX_SCHEMA)
-    row.coalesce(1).write.mode("append").parquet(os.path.join(path, "index"))
+    _publish(df.sparkSession, path, [(part, turn, folder, day, df.schema.json())])
+
 
+def replace_parts(df: DataFrame, path: str, parts: Iterable[str] = (), day_col: str | None = None) -> None:
+    """Replace several parts at once; the column ``PART`` names each row's part.
 
-def read_parts(spark: SparkSession, path: str, parts: Iterable[str] | None = None) -> DataFrame:
-    """The current rows of the table, or of some of its parts; one row for each part passes the driver."""
+    Parts in ``parts`` that have no rows in ``df`` become empty. Rows of a part
+    share the day in ``day_col``. One row for each part passes the driver.
+    """
+    spark = df.sparkSession
+    turn, folder = _new_folder(spark, path)
+    day = F.col(day_col) if day_col else F.lit(None).cast("date")
+    rows = df.withColumns({"_day": day.cast("string"), "_folder": F.sha1(PART)})
+    where = ["_day", "_folder"] if day_col else ["_folder"]
+    rows.drop(*{"_day", "_folder"} - set(where)).hint("rebalance", F.col("_folder")).write.partitionBy(*where).parquet(
+        os.path.join(path, folder))
+    columns = df.drop(PART).schema.json()
+    written = spark.read.schema(StructType().add(PART, "string").add("_day", "string").add("_folder", "string")).parquet(
+        os.path.join(path, folder)).distinct().collect()
+    found = [(r[PART], turn, "/".join([folder, *(f"{c}={r[c]}" for c in where)]), r["_day"] and dt.date.fromisoformat(r["_day"]), columns)
+             for r in written]
+    empty = set(parts) - {r[0] for r in found}
+    if found or empty:
+        _publish(spark, path, found + [(part, turn, None, None, columns) for part in empty])
+
+
+def read_parts(spark: SparkSession, path: str, parts: Iterable[str] | None = None,
+               days: Iterable[dt.date] | None = None) -> DataFrame:
+    """The current rows of the table, or of some of its parts or days; one row for each part passes the driver."""
     index = _index(spark, path)
     if parts is not None:
         index = index.filter(F.col("part").isin(*parts))
-    folders = [r[0] for r in index.groupBy("part").agg(F.max_by("folder", "turn")).select(F.col("max_by(folder, turn)")).collect()]
-    if not folders:
+    latest = index.groupBy("part").agg(F.max(F.struct("turn", "folder", "day", "columns")).alias("last")).select("last.*")
+    if days is not None:
+        latest = latest.filter(F.col("day").isin(*days))
+    found = latest.orderBy("turn").collect()
+    if not found:
         raise FileNotFoundError(f"nothing was written to {path} for {'any part' if parts is None else list(parts)}")
-    return spark.read.parquet(*[os.path.join(path, f) for f in sorted(folders)])
+    schema = StructType.fromJson(json.loads(found[-1]["columns"]))
+    folders = sorted(r["folder"] for r in found if r["folder"])
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[os.path.join(path, f) for f in folders])
 
 
 def replace_table(df: DataFrame, path: str) -> None:
@@ -69,19 +112,29 @@ def run_key(run_ts: dt.datetime) -> str:
 
 
 def append_snapshot(df: DataFrame, path: str, run_ts: dt.datetime, day_col: str = "snapshot_day") -> None:
-    """Stamp one run time on every row and append the run to a table of runs.
+    """Stamp one run time on every row and append the run to a table partitioned by day.
 
     Rows get ``snapshot_ts = run_ts`` and ``day_col`` = its date. Rerunning
     the same run replaces its rows, and other runs stay.
     """
     stamped = df.withColumn("snapshot_ts", F.lit(run_ts).cast("timestamp_ntz")).withColumn(
         day_col, F.to_date(F.col("snapshot_ts")))
-    replace_part(stamped, path, run_key(run_ts))
+    replace_part(stamped, path, run_key(run_ts), run_ts.date())
+
+
+def append_snapshots(df: DataFrame, path: str, day_col: str = "snapshot_day") -> None:
+    """Append several runs in one pass; ``snapshot_ts`` holds each row's run time.
+
+    The table is the same as after appending the runs one by one. Runs without
+    rows are not known here; append such a run alone to replace its old rows.
+    """
+    stamped = df.withColumns({day_col: F.to_date("snapshot_ts"), PART: F.date_format("snapshot_ts", "yyyyMMdd'T'HHmmssSSSSSS")})
+    replace_parts(stamped, path, day_col=day_col)
 
 
-def read_snapshot(spark: SparkSession, path: str, run_ts: dt.datetime | None = None) -> DataFrame:
-    """The rows of all runs, or of one."""
-    return read_parts(spark, path, None if run_ts is None else [run_key(run_ts)])
+def read_snapshot(spark: SparkSession, path: str, run_ts: dt.datetime | None = None, day: dt.date | None = None) -> DataFrame:
+    """The rows of all runs, of one run, or of one day's runs."""
+    return read_parts(spark, path, None if run_ts is None else [run_key(run_ts)], None if day is None else [day])
 
 
 LOG_SCHEMA = "file string, status string, date_key timestamp_ntz, desc string"

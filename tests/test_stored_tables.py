@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricelens.functions.text import pack_count
 from pricelens.sinks import tables
@@ -37,6 +38,27 @@ def test_a_rerun_replaces_its_own_run_only(spark, tmp_path):
     assert {r.snapshot_day for r in tables.read_snapshot(spark, path).collect()} == {second.date()}
 
 
+def test_one_day_opens_only_its_own_files(spark, tmp_path):
+    path, rows = str(tmp_path / "t"), spark.range(6).withColumnRenamed("id", "k")
+    runs = [dt.datetime(2026, 11, 2, 8), dt.datetime(2026, 11, 2, 9, 0, 0, 5), dt.datetime(2026, 11, 5)]
+    stamps = F.array(*[F.lit(r) for r in runs])
+    tables.append_snapshots(rows.withColumn("snapshot_ts", F.get(stamps, F.col("k").cast("int") % 3)), path)
+    tables.append_snapshot(rows.filter("k = 4"), path, runs[1])
+    assert values(tables.read_snapshot(spark, path)) == [0, 2, 3, 4, 5]
+    today = tables.read_snapshot(spark, path, day=runs[0].date())
+    assert values(today) == [0, 3, 4] and all("day=2026-11-02" in f for f in today.inputFiles())
+    assert values(tables.read_snapshot(spark, path, runs[2])) == [2, 5]
+
+
+def test_parts_replaced_together(spark, tmp_path):
+    path, rows = str(tmp_path / "t"), spark.range(6).withColumnRenamed("id", "k")
+    part = F.concat(F.lit("a/b="), F.col("k") % 3).alias(tables.PART)
+    tables.replace_parts(rows.select("k", part), path)
+    tables.replace_parts(rows.filter("k = 1").select("k", part), path, ["a/b=1", "a/b=2"])
+    assert values(tables.read_parts(spark, path)) == [0, 1, 3]
+    assert values(tables.read_parts(spark, path, ["a/b=2"])) == []
+
+
 # Bodies made up for this test, several of them broken on purpose.
 BODIES = {
     '{"data":{"ace_search_product_v4":{"data":{"products":[]}}}}': None,
