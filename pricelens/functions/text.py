@@ -43,6 +43,12 @@ def search_keyword(name: Column | str) -> Column:
     return F.trim(F.regexp_replace(F.lower(_col(name)), "[^a-z0-9 ]", ""))
 
 
+def row_digest(*columns: Column | str) -> Column:
+    """SHA-256 of a row's values, exact to the microsecond and with nulls told apart from text."""
+    texts = [_col(c).cast("string") for c in columns]
+    return F.sha2(F.concat(*[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
+
+
 def clean_name(name: Column | str) -> Column:
     """Lowercase, keep only a-z and spaces, and collapse runs of spaces."""
     kept = F.regexp_replace(F.lower(_col(name)), "[^a-z ]", "")

@@ -26,7 +26,7 @@ def _listings(t: Tables) -> DataFrame:
     return search.search_listings(t.search_responses)
 
 
-def _latest_listings(t: Tables) -> DataFrame:
+def latest_listings(t: Tables) -> DataFrame:
     """Search listings of the latest snapshot day, parsing only that day's bodies.
 
     A listing's snapshot day is its response's fetch day, so the latest day is
@@ -43,7 +43,7 @@ def _latest_listings(t: Tables) -> DataFrame:
 
 def _matches(t: Tables, as_of=None) -> DataFrame:
     as_of = as_of or default_as_of(t)
-    return pc.price_matches(_latest_listings(t), t.costs, t.products, t.priority, as_of)
+    return pc.price_matches(latest_listings(t), t.costs, t.products, t.priority, as_of)
 
 
 def _shortlist(t: Tables, as_of=None) -> DataFrame:
@@ -241,13 +241,13 @@ def current_costs(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Search listings of the latest snapshot day."""
-    return _latest_listings(Tables(spark, root)).select("product_id", "listing_id", "fetched_at", "snapshot_day")
+    return latest_listings(Tables(spark, root)).select("product_id", "listing_id", "fetched_at", "snapshot_day")
 
 
 def below_cost(spark: SparkSession, root: str) -> DataFrame:
     """Latest-day listings priced below the run day's rounded cost."""
     t = Tables(spark, root)
-    latest = _latest_listings(t).withColumn("price", normalize_price("price"))
+    latest = latest_listings(t).withColumn("price", normalize_price("price"))
     return joins.below_cost(latest, t.costs, default_as_of(t)).select("product_id", "listing_id", "price", "cogs")
 
 
@@ -327,13 +327,16 @@ def price_outliers(spark: SparkSession, root: str) -> DataFrame:
 def frequent_name_words(spark: SparkSession, root: str) -> DataFrame:
     """The 20 most frequent words of listing names per own product category.
 
+    Listings of unknown products and products without a category form a
+    category of their own, null.
+
     Counts are exact: (category, word) pairs are counted with map-side
     combine, which is cheaper than a sketch at this vocabulary size.
     """
     t = Tables(spark, root)
     words = _listings(t).select("product_id", F.explode(F.split(clean_name("name"), " ")).alias("word")).filter(
         F.col("word") != "")
-    tagged = words.join(t.products.select("product_id", "l1_category_name"), "product_id")
+    tagged = words.join(t.products.select("product_id", "l1_category_name"), "product_id", "left")
     counts = tagged.groupBy("l1_category_name", "word").agg(F.count("*").alias("est_count"))
     top = ranking.top_k_per_group(counts, ["l1_category_name"], [F.col("est_count").desc(), F.col("word")], 20)
     return top.select("l1_category_name", "word", "est_count")

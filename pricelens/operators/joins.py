@@ -29,11 +29,11 @@ def resolve_brands(pairs: DataFrame, products: DataFrame, keyword_col: str = "ke
 
     The lowercased catalog brand when the keyword contains it literally; else
     the keyword's first word when it has at least three characters; else its
-    second word, null when there is none.
+    second word, null when there is none. Words stay as the keyword writes them.
     """
     brands = products.select("product_id", F.lower(F.col("brand_name")).alias("_catalog_brand"))
     kw = F.lower(F.col(keyword_col))
-    words = F.split(kw, " ")
+    words = F.split(F.col(keyword_col), " ")
     first, second = F.get(words, 0), F.get(words, 1)
     resolved = (
         F.when(kw.contains(F.col("_catalog_brand")), F.col("_catalog_brand"))

@@ -35,8 +35,11 @@ def parse_responses(raw: DataFrame, table: str, body_schema: str | None = None)
     spec = RESPONSE_TABLES[table]
     schema = body_schema or spec.body_schema
     body = F.col("body")
-    # As the one element of an array, a body followed by more text is malformed instead of cut short.
-    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
+    # Between the brackets of an array and before a mark of its own, a body followed by more text isn't cut short:
+    # either the array is malformed or the mark isn't its second element.
+    mark = F.xxhash64(body).cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit(',{"_mark":"'), mark, F.lit('"}]')), f"array<struct<{schema}, _mark: string>>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     j = F.col("_j")
     data = _get_path(j, spec.data_path)
     reason = (
@@ -49,7 +52,7 @@ def parse_responses(raw: DataFrame, table: str, body_schema: str | None = None)
     return (
         with_column_once(raw, "_all", parsed)
         .withColumn("_j", F.get("_all", F.lit(0)))
-        .withColumn("_one", (F.size("_all") == 1) & body.rlike(r"\}\s*\z"))
+        .withColumn("_one", (F.size("_all") == 2) & F.get("_all", F.lit(1))["_mark"].eqNullSafe(mark) & body.rlike(r"^\s*\{"))
         .select(*keep, F.when(reason.isNull(), data).alias(PAYLOAD), reason.alias("reason"))
         .withColumn("ok", F.col("reason").isNull())
     )

@@ -65,6 +65,12 @@ BODIES = {
     '{"data":{"ace_search_product_v4":{"data":{}}}} {"data":1}': "not_json",
     '{"data":{"ace_search_product_v4":{"data":{}}}} tail': "not_json",
     '{"data":{"ace_search_product_v4":{"data":{}}}}]': "not_json",
+    '{"data":{"ace_search_product_v4":{"data":{}}}}],[{"a":1}': "not_json",
+    '{"data":{"ace_search_product_v4":{"data":{}}}}] [{}': "not_json",
+    '{"data":{"ace_search_product_v4":{"data":{}}}},{}': "not_json",
+    '{"data":{"ace_search_product_v4":{"data":{"products":[{"id":NaN}]}}}}': "not_json",
+    ' {"data":{"ace_search_product_v4":{"data":{}}}}\n': None,
+    "1": "not_json",
     "{'data':{'ace_search_product_v4':{'data':{}}}}": "not_json",
     '{"data":"x"}': "no_data",
     "[1]": "not_json",
