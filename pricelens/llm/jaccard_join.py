@@ -272,15 +272,16 @@ def _joined(members: DataFrame, similarity: int) -> DataFrame:
 
 
 def _peeled(sets: DataFrame, similarity: int) -> DataFrame:
-    """``sets`` without those that have too many values of their own to be linked in their space.
+    """``sets`` without those that have too many values of their own to be linked, in new spaces.
 
-    What is left may have more values of its own than before, so peeling can
-    be repeated. The sets left are dealt into new spaces.
+    Half of all possible values is looked at: a set that has too many values
+    of its own there needs no further proof. What is left may have more values
+    of its own than before, so peeling can be repeated.
     """
     def values(batches):
         for batch in batches:
-            found = [np.frombuffer(v, np.uint64) * np.uint64(_ODD) + np.uint64(space % 2**64)
-                     for space, v in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+            found = [np.frombuffer(v, np.uint64) for v in batch.column(2).to_pylist()]
+            found = [v[v & np.uint64(1) == 0] * np.uint64(_ODD) + np.uint64(space % 2**64) for space, v in zip(batch.column(1).to_pylist(), found)]
             owner = pa.array(np.repeat(np.arange(len(found)), [len(v) for v in found]))
             yield pa.RecordBatch.from_arrays([batch.column(0).take(owner), pa.array(np.concatenate(found).view(np.int64))], ["of", "value"])
 
@@ -292,9 +293,10 @@ def _peeled(sets: DataFrame, similarity: int) -> DataFrame:
     of = F.xxhash64("set_key")
     own = sets.select(of.alias("of"), "space", "shingles").mapInArrow(values, "of long, value long").groupBy("value").agg(
         F.count("*").alias("times"), F.min("of").alias("of")).filter("times = 1").groupBy("of").agg(F.count("*").alias("own"))
-    left = stored(sets.join(own, of == F.col("of"), "left").filter(
-        F.coalesce("own", F.lit(0)) <= F.floor(F.col("n") * (100 - similarity) / 100)).select("set_key", "n", "shingles"), "peeled-sets")
-    spaces = _spaces(left.select("set_key", "shingles").mapInArrow(parts, "set_key binary, parts array<long>"))
+    # Stored, the tables of counts and spaces show their size before they are joined.
+    alone = (of == F.col("of")) & (F.col("own") > F.floor(F.col("n") * (100 - similarity) / 100))
+    left = sets.join(stored(own, "own-values"), alone, "left_anti")
+    spaces = stored(_spaces(left.select("set_key", "shingles").mapInArrow(parts, "set_key binary, parts array<long>")), "new-spaces")
     return left.join(spaces, of == F.col("node")).select(F.col("label").alias("space"), "set_key", "n", "shingles")
 
 
@@ -358,7 +360,8 @@ def _compared(space: int, pivots: list[tuple], rows: list[tuple], similarity: in
 
 def _links(sets: DataFrame, similarity: int) -> DataFrame:
     """Edges (a, b) that connect the sets (space, set_key, n, shingles) of every space as their links do."""
-    links, members, before = None, sets, None
+    links, before = None, None
+    members = sets = _peeled(sets, similarity)
     for turn in count():
         large = stored(members.groupBy("space").agg(F.sum("n").alias("values")).filter(F.col("values") > SPACE_VALUES), "large-spaces")
         values = large.agg(F.sum("values")).first()[0]
