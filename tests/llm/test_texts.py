@@ -1,6 +1,7 @@
 """Scores, rules, page text, archives and personal data on small made-up rows."""
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -82,6 +83,30 @@ PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><a hre
 <div id="comments">Nice article, thank you for writing it, I liked it very much indeed</div><footer>(c)</footer><script>var a="</p>"</script></body></html>"""
 
 
+ARTICLE = "<p>The first paragraph of the text, which is long enough.</p><p>The second one is a little shorter.</p><p>And a third.</p>"
+ARTICLE_TEXT = "The first paragraph of the text, which is long enough. The second one is a little shorter. And a third."
+
+
+@pytest.mark.parametrize("page, text", [
+    *[(f'<body><nav>Home</nav><div class="{name}"><h1>Title</h1>{ARTICLE}</div><footer>(c)</footer></body>', "Title " + ARTICLE_TEXT)
+      for name in ("page-with-sidebar", "container sidebar-right", "post-header", "market-share")],
+    (f"<body><article><h1>Title</h1><section>{ARTICLE}{ARTICLE}</section><section><h2>More</h2><p>Short end.</p></section></article></body>",
+     f"Title {ARTICLE_TEXT} {ARTICLE_TEXT} More Short end."),
+    (f"<body><div><h1>Title</h1><div>{ARTICLE}{ARTICLE}</div><div><p>Short end.</p></div></div></body>", f"Title {ARTICLE_TEXT} {ARTICLE_TEXT} Short end."),
+    (f"<body><p title=it's>Before it's over</p>{ARTICLE}</body>", "Before it's over " + ARTICLE_TEXT),
+    (f'<body><form action="/"><h1>Title</h1>{ARTICLE}</form></body>', "Title " + ARTICLE_TEXT),
+    (f"<body><article><p>A short text.</p></article><div class=comments>{ARTICLE}</div><div class=footer>Imprint</div></body>", "A short text."),
+])
+def test_articles_are_kept_whole(page, text):
+    assert html_text.main_text(page) == text
+
+
+def test_nested_pages_take_linear_time():
+    start = time.monotonic()
+    assert html_text.main_text("<div class=x>" * 40_000 + "deep</b></section>" * 40_000).startswith("deepdeep")
+    assert time.monotonic() - start < 5
+
+
 def test_page_text(spark):
     pages = spark.createDataFrame([(1, PAGE), (2, None), (3, ""), (4, "plain &lt;text&gt;"), (5, "<p>" * 3000 + "deep")], "page_id long, html string")
     found = {r.doc.page_id: r.text for r in html_text.extract_text(pages).collect()}
