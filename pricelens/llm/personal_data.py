@@ -39,7 +39,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _MAYBE = re.compile(rb"[0-9@]")
-_TOKEN = re.compile(r"[^\s\"'<>|,;=]*[0-9@][^\s\"'<>|,;=]*")
+# A whole stretch between delimiters with a digit or an at sign; each stretch is read once.
+_TOKEN = re.compile(r"(?<![^\s\"'<>|,;=])[^\s\"'<>|,;=0-9@]*+[0-9@][^\s\"'<>|,;=]*+")
 
 
 def luhn(digits: str) -> bool:

@@ -101,6 +101,15 @@ def test_articles_are_kept_whole(page, text):
     assert html_text.main_text(page) == text
 
 
+def test_long_stretches_take_linear_time():
+    start = time.monotonic()
+    # Made-up text without white space, as some languages are written.
+    text = "文" * 1_000_000 + " +62 812-3456-7890 " + "ab" * 500_000 + "1"
+    graph = personal_data.Graph(text, personal_data.pattern_spans(text))
+    assert graph.places[-1] == (len(text) - 1_000_001, len(text)) and graph.labels[:3] == [4, 4, 0]
+    assert time.monotonic() - start < 10
+
+
 def test_nested_pages_take_linear_time():
     start = time.monotonic()
     assert html_text.main_text("<div class=x>" * 40_000 + "deep</b></section>" * 40_000).startswith("deepdeep")
