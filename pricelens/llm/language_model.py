@@ -4,21 +4,22 @@ The model reads subwords of lower-case words. One attention layer looks at the
 ``CONTEXT`` subwords before each place; a softmax over ``CLASSES`` classes,
 times the subword's share of its class, gives a probability for every subword
 of the vocabulary. Windows overlap, so each subword is scored once and with
-context. Counts and training cover every subword of the training texts, in the
-same windows as scoring. The tasks train side by side, and their weights are
+context. Counts and training cover every subword of the training texts once, in
+the same windows as scoring. The tasks train side by side, and their weights are
 averaged after every round.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..session import read_table, stored
 from .quality_rules import Pieces, read_vocabulary
@@ -27,15 +28,13 @@ from .words import lower_words
 
 CONTEXT, STRIDE = 32, 24
 WIDTH, HIDDEN, CLASSES, SINGLE, KNOWN = 16, 32, 96, 80, 4000
-ROUNDS, BATCH, RATE = 3, 32, 0.02
+ROUNDS, BATCH, RATE = 3, 64, 0.02
 # A word with at least 1 / FREQUENT of all tokens is sent to every task: there are at most FREQUENT of them.
 FREQUENT = 4_000_000
 # Windows scored at once: so few that their scores stay in a core's cache.
 WINDOWS_AT_ONCE = 64
 # Windows shuffled and trained on together; it bounds a task's memory.
 WINDOWS_IN_MEMORY = 20_000
-# Words a task counts before it passes the counts on.
-COUNTED = 400_000
 END = b"\n"  # stands for the end of a text; no word can equal it
 _SHAPES = {"embed": (KNOWN + CLASSES - SINGLE, WIDTH), "place": (CONTEXT, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
            "value": (WIDTH, WIDTH), "inner": (2 * WIDTH, HIDDEN), "inner_bias": (HIDDEN,), "outer": (HIDDEN, CLASSES), "outer_bias": (CLASSES,)}
@@ -74,26 +73,37 @@ def forward(w: dict, inputs: np.ndarray) -> tuple:
 def gradients(w: dict, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
     """Of the mean loss over the targets, which are classes or -1 for none."""
     scores, x, last, query, key, value, looks, seen, inner = forward(w, inputs)
-    there = (targets >= 0)[..., None]
-    error = np.exp(scores)
-    error /= error.sum(-1, keepdims=True)
-    np.put_along_axis(error, np.maximum(targets, 0)[..., None], np.take_along_axis(error, np.maximum(targets, 0)[..., None], -1) - 1, -1)
-    error = error * there / np.float32(max(1, there.sum()))
     flat = lambda a: a.reshape(-1, a.shape[-1])
-    g = {"outer": flat(inner).T @ flat(error), "outer_bias": flat(error).sum(0)}
-    back = (error @ w["outer"].T) * (1 - inner**2)
-    g |= {"inner": flat(seen).T @ flat(back), "inner_bias": flat(back).sum(0)}
-    back = back @ w["inner"].T
-    to_last, to_mix = back[..., :WIDTH], back[..., WIDTH:]
+    wanted = targets.ravel()
+    there = np.flatnonzero(wanted >= 0)
+    error = flat(scores)
+    np.exp(error, out=error)
+    share = np.zeros(len(error), np.float32)
+    share[there] = np.float32(1 / max(1, len(there)))
+    error *= (share / (error @ np.ones(CLASSES, np.float32)))[:, None]
+    error[there, wanted[there]] -= share[there]
+    inner, seen = flat(inner), flat(seen)
+    g = {"outer": inner.T @ error, "outer_bias": np.ones(len(error), np.float32) @ error}
+    back = error @ w["outer"].T
+    inner *= inner
+    np.subtract(1, inner, out=inner)
+    back *= inner
+    g |= {"inner": seen.T @ back, "inner_bias": np.ones(len(back), np.float32) @ back}
+    back = (back @ w["inner"].T).reshape(*last.shape[:2], 2 * WIDTH)
+    to_last, to_mix = back[..., :WIDTH], np.ascontiguousarray(back[..., WIDTH:])
     to_value = looks.transpose(0, 2, 1) @ to_mix
     to_looks = to_mix @ value.transpose(0, 2, 1)
-    to_looks = looks * (to_looks - (to_looks * looks).sum(-1, keepdims=True)) / np.float32(WIDTH**0.5)
+    to_looks -= ((to_looks * looks) @ np.ones(CONTEXT, np.float32))[..., None]
+    to_looks *= looks
+    to_looks *= np.float32(WIDTH**-0.5)
     to_query, to_key = to_looks @ key, to_looks.transpose(0, 2, 1) @ query
     g |= {"query": flat(last).T @ flat(to_query), "key": flat(x).T @ flat(to_key), "value": flat(x).T @ flat(to_value)}
-    to_x = to_key @ w["key"].T + to_value @ w["value"].T
-    to_x[:, CONTEXT - STRIDE :] += to_last + to_query @ w["query"].T
+    to_x = flat(to_key) @ w["key"].T
+    to_x += flat(to_value) @ w["value"].T
+    to_x = to_x.reshape(x.shape)
+    to_x[:, CONTEXT - STRIDE :] += to_last + (flat(to_query) @ w["query"].T).reshape(last.shape)
     g |= {"place": to_x.sum(0), "embed": np.zeros_like(w["embed"])}
-    order = np.argsort(inputs, axis=None)
+    order = np.argsort(inputs.astype(np.int16), axis=None, kind="stable")
     row = inputs.ravel()[order]
     first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
     g["embed"][row[first]] = np.add.reduceat(flat(to_x)[order], first)
@@ -159,56 +169,53 @@ def train_part(w: dict, vocabulary: Vocabulary, sequences: Iterable[np.ndarray],
     return w, count + (train(held) if held else 0)
 
 
-def _gather(docs: DataFrame, text_col: str, model: bytes) -> DataFrame:
-    """Counts of words (kind 0, by hash) and subwords (1, by id), and the subwords of each text (2)."""
-    schema = "kind int, key long, times long, part array<int>"
+def _tokenized(docs: DataFrame, learn: Column, text_col: str, model: bytes, carry: list[str] | None) -> DataFrame:
+    """(doc, learn, ...) with the distinct words of each text by hash, how often each occurs, and its subwords.
 
+    ``turn`` deals the texts out to the rounds of training.
+    """
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry or docs.columns]).alias("doc"), F.col(f"`{text_col}`").alias("text"),
+                       F.coalesce(learn, F.lit(False)).alias("learn"))
+
+    def start():
+        pieces, turns = Pieces(model), cycle(range(ROUNDS))
+        end_key = np.array([xxhash.xxh3_64_intdigest(END)], np.uint64).view(np.int64)
+
+        def compute(texts):
+            out = []
+            for own in pieces.numbers([lower_words(text) for text in texts]):
+                keys, times = np.unique(np.append(pieces.keys[own], end_key), return_counts=True)
+                out.append((len(own) + 1, keys, times.astype(np.int32), np.append(pieces.of(own), len(pieces.is_byte)).astype(np.int32), next(turns)))
+            return list(zip(*out))
+
+        return compute
+
+    fields = "n_tokens long, words array<long>, times array<int>, part array<int>, turn int"
+    return with_text_columns(rows, "text", fields, start, ["doc", "learn"]).select("doc.*", *[f.split()[0] for f in fields.split(", ")])
+
+
+def _counted(texts: DataFrame) -> DataFrame:
+    """(is_word, key, times): how often each word, by hash, and each subword, by id, occurs in the texts to learn from."""
     def run(batches):
-        pieces, words = Pieces(model), Counter()
-        end = len(pieces.is_byte)
-
-        def flush():
-            found = [w for w in words if w != END]
-            times = np.fromiter((words[w] for w in found), np.int64, len(found))
-            keys = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found)).view(np.int64)
-            subwords = np.zeros(end + 1, np.int64)
-            for at in range(0, len(found), 20_000):
-                ids = pieces.model.encode([w.decode("utf-8", "replace") for w in found[at : at + 20_000]], num_threads=1)
-                sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-                flat = np.fromiter((i for x in ids for i in x), np.int64, int(sizes.sum()))
-                subwords += np.bincount(flat, np.repeat(times[at : at + 20_000], sizes), end + 1).astype(np.int64)
-            subwords[end] = words[END]
+        for batch in batches:
+            words, times, parts = (c.flatten().to_numpy() for c in batch.columns)
+            keys, where = np.unique(words, return_inverse=True)
+            subwords = np.bincount(parts)
             there = np.flatnonzero(subwords)
-            yield rows(0, keys, times)
-            yield rows(0, np.array([xxhash.xxh3_64_intdigest(END)], np.uint64).view(np.int64), np.array([words[END]]))
-            yield rows(1, there, subwords[there])
-            words.clear()
+            for is_word, key, count in (True, keys, np.bincount(where, times, len(keys))), (False, there, subwords[there]):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), is_word)), pa.array(key.astype(np.int64)),
+                                                  pa.array(count.astype(np.int64))], ["is_word", "key", "times"])
 
-        def rows(kind, keys, times, parts=None):
-            parts = pa.nulls(len(keys), pa.list_(pa.int32())) if parts is None else pa.array(parts, pa.list_(pa.int32()))
-            return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind), pa.int32()), pa.array(keys, pa.int64()),
-                                               pa.array(times, pa.int64()), parts], ["kind", "key", "times", "part"])
+    return texts.filter("learn").select("words", "times", "part").mapInArrow(run, "is_word boolean, key long, times long").groupBy(
+        "is_word", "key").agg(F.sum("times").alias("times"))
 
-        for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                texts = [lower_words(text) for text in batch.column(0).slice(at, TEXTS_AT_ONCE).to_pylist()]
-                for found in texts:
-                    words.update(found)
-                    words[END] += 1
-                    if len(words) >= COUNTED:
-                        yield from flush()
-                parts = [np.append(pieces.of(own), end).astype(np.int32) for own in pieces.numbers(texts)]
-                yield rows(2, np.zeros(len(parts), np.int64), np.zeros(len(parts), np.int64), parts)
-        yield from flush()
-
-    return docs.select(F.col(text_col).cast("binary")).mapInArrow(run, schema)
-
-
-def fit(parts: DataFrame, subwords: int) -> tuple[Vocabulary, dict[str, np.ndarray]]:
-    """Train on all subwords of all texts, averaging the tasks' weights after each of ``ROUNDS`` rounds."""
-    counts = np.zeros(subwords + 1)
-    for key, times in parts.filter("kind = 1").groupBy("key").agg(F.sum("times")).collect():
-        counts[key] = times
+
+def fit(texts: DataFrame, counts: np.ndarray) -> tuple[Vocabulary, dict[str, np.ndarray]]:
+    """Train once on every subword of the texts to learn from.
+
+    Each of ``ROUNDS`` rounds takes its own share of the texts; after it the
+    tasks' weights are averaged by the windows they saw.
+    """
     vocabulary, w = Vocabulary(counts), first_weights()
     edges = np.cumsum([0] + [int(np.prod(s)) for s in _SHAPES.values()])
     for turn in range(ROUNDS):
@@ -220,8 +227,8 @@ def fit(parts: DataFrame, subwords: int) -> tuple[Vocabulary, dict[str, np.ndarr
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * count),
                                                   pa.array(np.full(len(flat), count))], ["i", "v", "n"])
 
-        found = parts.filter("kind = 2").select("part").mapInArrow(run, "i long, v double, n long").groupBy("i").agg(
-            (F.sum("v") / F.sum("n")).alias("v")).toPandas().sort_values("i")
+        found = texts.filter(F.col("learn") & (F.col("turn") == turn)).select("part").mapInArrow(run, "i long, v double, n long").groupBy(
+            "i").agg((F.sum("v") / F.sum("n")).alias("v")).toPandas().sort_values("i")
         if len(found):
             flat = found["v"].to_numpy(np.float32)
             w = {k: flat[a:b].reshape(s) for (k, s), a, b in zip(_SHAPES.items(), edges, edges[1:])}
@@ -243,43 +250,51 @@ def text_log_probability(ids: list[np.ndarray], vocabulary: Vocabulary, w: dict)
     return np.bincount(owner, sums, len(ids)) / np.log(10)
 
 
-def score_texts(docs: DataFrame, training: DataFrame, model: bytes, text_col: str = "text",
+def score_texts(docs: DataFrame, learn: Column, model: bytes, text_col: str = "text",
                 carry: list[str] | None = None) -> DataFrame:
     """(doc, n_tokens, n_known, train_tokens, base_score, score) for each row of ``docs``.
 
     ``score`` is the attention model's log10 probability of the text,
     ``base_score`` that of a smoothed word count; tokens are lower-case words
-    and one end. Both learn from all rows of ``training``. A null text counts
-    as empty and consists of its end alone.
+    and one end. Both learn from all rows for which ``learn`` is true, repeated
+    rows included. A null text counts as empty and consists of its end alone.
+    Every text is cut into subwords once; counts, training and scores read
+    them from the shared folder.
     """
-    parts = stored(_gather(training, text_col, model), "language-counts")
-    words = stored(parts.filter("kind = 0").groupBy("key").agg(F.sum("times").alias("times")), "word-counts")
+    texts = stored(_tokenized(docs, learn, text_col, model, carry), "tokenized-texts")
+    counted = stored(_counted(texts), "language-counts")
+    words = counted.filter("is_word").select("key", "times")
     all_words, distinct = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
-    subwords = len(Pieces(model).is_byte)
-    vocabulary, w = fit(parts, subwords)
+    counts = np.zeros(len(Pieces(model).is_byte) + 1)
+    for key, times in counted.filter("not is_word").select("key", "times").collect():
+        counts[key] = times
+    vocabulary, w = fit(texts, counts)
     hot = words.filter(F.col("times") >= max(1, all_words / FREQUENT)).toPandas().sort_values("key")
-    hot_keys, hot_times = hot["key"].to_numpy(np.int64), hot["times"].to_numpy(np.int64)
-
-    def start():
-        pieces = Pieces(model)
-        end_key = np.array([xxhash.xxh3_64_intdigest(END)], np.uint64).view(np.int64)
-
-        def compute(texts):
-            out, sequences = [], []
-            for own in pieces.numbers([lower_words(text) for text in texts]):
-                sequences.append(np.append(pieces.of(own), subwords))
-                keys, times = np.unique(np.append(pieces.keys[own], end_key), return_counts=True)
-                at = np.minimum(np.searchsorted(hot_keys, keys), max(0, len(hot_keys) - 1))
-                is_hot = hot_keys[at] == keys if len(hot_keys) else np.zeros(len(keys), bool)
-                out.append((len(own) + 1, int(times[is_hot].sum()), float((times * np.log10(
-                    hot_times[at] + 0.5))[is_hot].sum()) if len(hot_keys) else 0.0, keys[~is_hot], times[~is_hot]))
-            return [*zip(*out), text_log_probability(sequences, vocabulary, w)]
-
-        return compute
-
-    fields = "n_tokens long, hot_known long, hot_sum double, rare array<long>, rare_times array<int>, score double"
-    scored = stored(with_text_columns(docs, text_col, fields, start, carry).withColumn(
-        "row", F.monotonically_increasing_id()), "scored-texts")
+    # One more entry than there are keys, so that looking past the last is no special case.
+    hot_keys, hot_times = np.append(hot["key"].to_numpy(np.int64), 0), np.append(hot["times"].to_numpy(np.int64), 0)
+
+    def score(batches):
+        for whole in batches:
+            for first in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(first, TEXTS_AT_ONCE)
+                own, sizes = batch.column("words").flatten().to_numpy(), batch.column("words").value_lengths().to_numpy()
+                times, text = batch.column("times").flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+                at = np.searchsorted(hot_keys[:-1], own)
+                known = np.where(hot_keys[at] == own, hot_times[at], 0)
+                is_hot = known > 0
+                known_times = np.where(is_hot, times, 0)
+                ends = np.append(0, np.cumsum(np.bincount(text[~is_hot], minlength=len(sizes)))).astype(np.int32)
+                logs = text_log_probability([part.values.to_numpy() for part in batch.column("part")], vocabulary, w)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc"), batch.column("n_tokens"),
+                    pa.array(np.bincount(text, known_times, len(sizes)).astype(np.int64)),
+                    pa.array(np.bincount(text, known_times * np.log10(known + 0.5), len(sizes))),
+                    pa.ListArray.from_arrays(ends, own[~is_hot]), pa.ListArray.from_arrays(ends, times[~is_hot]), pa.array(logs)], names)
+
+    added = StructType.fromDDL("n_tokens long, hot_known long, hot_sum double, rare array<long>, rare_times array<int>, score double")
+    names = ["doc", *added.names]
+    scored = stored(texts.select("doc", "n_tokens", "words", "times", "part").mapInArrow(
+        score, StructType([texts.schema["doc"], *added.fields])).withColumn("row", F.monotonically_increasing_id()), "scored-texts")
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "rare_times")).alias("x")).select("row", "x.rare", "x.rare_times").join(
         words, F.col("rare") == F.col("key")).groupBy(F.col("row").alias("of")).agg(
         F.sum("rare_times").alias("rare_known"), F.sum(F.col("rare_times") * F.log10(F.col("times") + 0.5)).alias("rare_sum"))
@@ -298,5 +313,5 @@ def held_out(id_col: str = "doc_id"):
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log probability of every document, learned from those that are not held out."""
     docs = read_table(spark, sf_dir, "documents")
-    scored = score_texts(docs, docs.filter(~held_out()), read_vocabulary(), carry=["doc_id"])
+    scored = score_texts(docs, ~held_out(), read_vocabulary(), carry=["doc_id"])
     return scored.select("doc.doc_id", held_out("doc.doc_id").alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

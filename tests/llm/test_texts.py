@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pricelens.llm import html_text, language_model, personal_data, quality_classifier, quality_rules, warc
 from pricelens.llm.words import WordIds, lower_words
@@ -38,7 +39,7 @@ def test_classifier_on_held_out_texts(spark):
 def test_language_model(spark):
     rows = texts(60)[0] + ODD
     model = quality_rules.read_vocabulary()
-    found = language_model.score_texts(documents(spark, rows), documents(spark, rows[10:]), model).collect()
+    found = language_model.score_texts(documents(spark, rows), F.expr("doc_id is null or doc_id not between 10 and 19"), model).collect()
     counts = Counter(w for _, t, _ in rows[10:] for w in lower_words((t or "").encode()) + ["end"])
     total, distinct = sum(counts.values()), len(counts)
     want = [(i, len(tokens), sum(w in counts for w in tokens), total, round(float(sum(
