@@ -1,11 +1,11 @@
 """Mix sources to target weights by Pareto order sampling.
 
 A source whose target is r times its size takes every document floor(r) times
-for certain. The rest of its target is a sample of fixed size: each document
-gets random odds divided by the odds of its inclusion, and the documents of
-the smallest values are taken until their words fill the quota. The value of a
-document depends on its own id and text alone, so reruns agree and a lost task
-changes nothing.
+for certain. The rest of its target is a sample of fixed size, in which longer
+documents are likelier: each document gets random odds divided by the odds of
+its inclusion, and the documents of the smallest values are taken until their
+words fill the quota. The random odds of a document depend on its own id and
+text alone, so reruns agree and a lost task changes nothing.
 
 No source is ever sorted as a whole. Its values are counted in ``SLOTS`` equal
 ranges first, and only the range in which the quota is reached is ranked.
@@ -21,6 +21,8 @@ from ..session import read_table, stored
 
 # Ranges of the sampling value whose words are summed before any ranking.
 SLOTS = 65_536
+# Classes of document size in each doubling; documents of a class are equally likely.
+CLASSES = 4
 
 
 def word_count(text: Column) -> Column:
@@ -53,12 +55,14 @@ def source_targets(sizes: DataFrame, cap: float = 3.0) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                cap: int = 3, seed: int = 17) -> DataFrame:
+                cap: int = 3, seed: int = 17, lean: float = 0.5) -> DataFrame:
     """Every row of ``docs`` with the number of copies the mix takes of it.
 
     Returns (doc, size, source_size, target, copies): ``doc`` is the input row
     as a struct, so no column name can clash. ``size`` is its words,
     ``target`` the words wanted of its source, and ``copies`` 0 to ``cap``.
+    Within a source the chance of the last copy grows with ``size ** lean``,
+    up to certainty; with ``lean`` 0 all documents are equally likely.
     Null texts and texts without words have size 0; null is a source of its
     own. Repeated rows have the same sampling value and are taken or left
     together. The words taken of a source differ from its target by half of
@@ -71,37 +75,67 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     light = stored(rows.select("source", "size", "u"), "mix-sizes")
     plan = source_targets(light.groupBy("source").agg(F.sum("size").alias("source_size")), cap)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    plan = stored(plan.withColumn("whole", F.floor(ratio)).withColumn("inclusion", ratio - F.floor(ratio)).withColumn(
-        "quota", F.col("target") - F.col("whole") * F.col("source_size")), "mix-targets")
-    last = _last_taken(light, plan)
+    plan = plan.withColumn("whole", F.floor(ratio)).withColumn(
+        "quota", F.col("target") - F.col("whole") * F.col("source_size"))
+    chances = stored(_inclusion(light, stored(plan, "mix-targets"), lean), "mix-chances")
+    last = _last_taken(light, chances)
     # Written out, the limits have a known size, and Spark broadcasts them while they are few.
-    limits = stored(plan.join(last, plan["source"].eqNullSafe(last["of"]), "left").drop(
-        "of", "inclusion", "quota").withColumnRenamed("source", "of"), "mix-limits")
-    extra = F.coalesce(F.col("u") <= F.col("last_u"), F.lit(False)).cast("int")
-    return rows.join(limits, rows["source"].eqNullSafe(limits["of"])).select(
+    limits = stored(chances.join(last, chances["of"].eqNullSafe(last["full"]), "left").drop("full", "quota"), "mix-limits")
+    extra = F.coalesce(_value() <= F.col("last_value"), F.lit(False)).cast("int")
+    return rows.join(limits, rows["source"].eqNullSafe(limits["of"]) & (_size_class() == limits["size_class"])).select(
         "doc", "size", "source_size", "target", (F.col("whole") + extra).cast("int").alias("copies"))
 
 
-def _last_taken(light: DataFrame, plan: DataFrame) -> DataFrame:
-    """(of, last_u): the random number of the last document in each source's sample, null for an empty one."""
-    quota = plan.filter("quota > 0").select(F.col("source").alias("of"), "inclusion", "quota")
-    odds = (F.col("u") / (1 - F.col("u"))) / (F.col("inclusion") / (1 - F.col("inclusion")))
-    valued = light.filter("size > 0").join(quota, F.col("source").eqNullSafe(F.col("of"))).withColumn(
-        "value", odds).withColumn("slot", F.floor(SLOTS * F.col("value") / (1 + F.col("value"))))
-    by_slot = Window.partitionBy("of").orderBy("slot")
-    before = by_slot.rowsBetween(Window.unboundedPreceding, -1)
-    slots = valued.groupBy("of", "slot", "quota").agg(F.sum("size").alias("words"), F.max("u").alias("top_u")).select(
+def _size_class() -> Column:
+    return F.floor(CLASSES * F.log2(F.greatest("size", F.lit(1)))).cast("int")
+
+
+def _value() -> Column:
+    """Random odds divided by the odds of inclusion: 0 where inclusion is certain, null where it is impossible."""
+    return F.when(F.col("inclusion") > 0, F.col("u") / (1 - F.col("u")) * ((1 - F.col("inclusion")) / F.col("inclusion")))
+
+
+def _inclusion(light: DataFrame, plan: DataFrame, lean: float) -> DataFrame:
+    """The chance of a document's last copy, one row for each source and size class.
+
+    Chances are proportional to a weight that grows with size, and the words
+    expected add up to the source's quota. From the largest class down,
+    classes whose chance would reach 1 are certain, and the others share what
+    is left of the quota.
+    """
+    classes = light.groupBy(F.col("source").alias("of"), _size_class().alias("size_class")).agg(F.sum("size").alias("words"))
+    source = Window.partitionBy("of")
+    down = source.orderBy(F.col("size_class").desc())
+    larger = F.coalesce(F.sum("words").over(down.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    weighed = F.sum(F.col("words") * F.col("weight")).over(down.rowsBetween(0, Window.unboundedFollowing))
+    shared = classes.join(plan, classes["of"].eqNullSafe(plan["source"])).withColumn(
+        "weight", F.pow(F.lit(2.0), F.col("size_class") * (lean / CLASSES))).withColumn(
+        "scale", F.when(weighed > 0, (F.col("quota") - larger) / F.when(weighed > 0, weighed)))
+    open_scale = F.max(F.when(F.col("scale") * F.col("weight") < 1, F.struct("size_class", "scale"))).over(source)["scale"]
+    return shared.withColumn("inclusion", F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(
+        open_scale * F.col("weight"), F.lit(0.0))))).select(
+        "of", "size_class", "source_size", "target", "whole", "quota", "inclusion")
+
+
+def _last_taken(light: DataFrame, chances: DataFrame) -> DataFrame:
+    """(full, last_value): the value of the last document in each source's sample, null for an empty one."""
+    wanted = chances.filter("quota > 0").select("of", "size_class", "quota", "inclusion")
+    valued = light.filter("size > 0").join(wanted, F.col("source").eqNullSafe(F.col("of")) & (
+        _size_class() == F.col("size_class"))).select("of", "quota", "size", _value().alias("value")).withColumn(
+        "slot", F.floor(SLOTS * (F.col("value") / (1 + F.col("value")))))
+    before = Window.partitionBy("of").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = valued.groupBy("of", "slot", "quota").agg(F.sum("size").alias("words"), F.max("value").alias("top")).select(
         "of", "slot", "quota", "words", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("below"),
-        F.max("top_u").over(before).alias("below_u"))
+        F.max("top").over(before).alias("below_value"))
     reached = slots.filter("below < quota and below + words >= quota").select(
-        F.col("of").alias("full"), F.col("slot").alias("full_slot"), "below", "below_u")
+        F.col("of").alias("full"), F.col("slot").alias("full_slot"), "below", "below_value")
     within = valued.join(reached, F.col("of").eqNullSafe(F.col("full")) & (F.col("slot") == F.col("full_slot")))
     # Rows of the same value count as one step, since they are taken together.
-    steps = within.groupBy("of", "quota", "below", "below_u", "value", "u").agg(F.sum("size").alias("words"))
-    after = F.col("below") + F.sum("words").over(Window.partitionBy("of").orderBy("value"))
-    return steps.withColumn("after", after).groupBy("of").agg(F.coalesce(
-        F.max(F.when(F.col("after") - F.col("words") / 2 <= F.col("quota"), F.col("u"))),
-        F.max("below_u")).alias("last_u"))
+    steps = within.groupBy("full", "quota", "below", "below_value", "value").agg(F.sum("size").alias("words"))
+    after = F.col("below") + F.sum("words").over(Window.partitionBy("full").orderBy("value"))
+    return steps.withColumn("after", after).groupBy("full").agg(F.coalesce(
+        F.max(F.when(F.col("after") - F.col("words") / 2 <= F.col("quota"), F.col("value"))),
+        F.max("below_value")).alias("last_value"))
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -126,6 +126,17 @@ def test_mix_reaches_its_targets(spark):
     assert sorted((str(r.doc), r.copies) for r in again) == sorted((str(r.doc), r.copies) for r in mixed)
 
 
+def test_longer_documents_are_likelier_in_the_mix(spark):
+    # Both sources have 5400 words; the first weighs half as much as the second, so it gives 3600.
+    docs = spark.createDataFrame([(i, "w " * n, s) for s in "ab" for i, n in enumerate([1] * 600 + [16] * 300)],
+                                 "doc_id long, text string, source string")
+    taken = {1: 0, 16: 0}
+    for row in mixing.mix_sources(docs).filter("doc.source = 'a'").collect():
+        taken[row.size] += row.copies
+    # Chances grow with the square root of the size.
+    assert 3 < taken[16] / 300 / (taken[1] / 600) < 5.5 and abs(taken[16] * 16 + taken[1] - 3600) <= 8
+
+
 def test_empty_tables(spark):
     none = documents(spark, [(1, "a")]).limit(0)
     items = spark.createDataFrame([], "item_id string, text string")
