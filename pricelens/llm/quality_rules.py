@@ -3,9 +3,10 @@
 A tokenizer made for natural text spends few tokens on such text and many on
 noise. For each text three figures are taken from a byte-fallback vocabulary:
 characters per token, the share of tokens that are single fallback bytes, and
-the entropy of the tokens relative to the most it could be. Texts far outside
-what is usual for their language are rejected; what is usual comes from the
-quartiles of all texts of the language and of like length.
+the entropy of the tokens in blocks, relative to the most it could be. Texts
+far outside what is usual for their language are rejected; what is usual comes
+from the quartiles of texts of the language and of like length, of the whole
+language where those are few, or of all texts where the language is rare.
 """
 
 from __future__ import annotations
@@ -24,8 +25,12 @@ from .words import CACHED_WORDS
 
 MODEL = "piece_bpe_32k.model"
 MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
-# Texts of fewer tokens are too short for their figures to mean much; the bands don't reject them.
-LEAST_TOKENS = 60
+# Tokens whose entropy is taken together, so that texts of all lengths compare.
+BLOCK = 256
+# Texts of about so many tokens or fewer vary more by chance, so their bands are wider.
+SHORT = 60
+# Fewer texts than this don't show what is usual.
+LEAST_TEXTS = 20
 # How many interquartile ranges beyond the quartiles are still usual.
 REACH = 3.0
 # Narrowest interquartile range assumed, so that uniform languages keep some room.
@@ -103,8 +108,11 @@ class Pieces:
         tokens = self.of(numbers)
         if not len(tokens):
             return 0, None, None, None
-        share = np.unique(tokens, return_counts=True)[1] / len(tokens)
-        entropy = float(-(share * np.log2(share)).sum() / np.log2(max(2, min(len(tokens), len(self.is_byte)))))
+        blocks = -(-len(tokens) // BLOCK)
+        block = np.arange(len(tokens)) * blocks // len(tokens)
+        size = len(tokens) / blocks
+        share = np.unique(block * len(self.is_byte) + tokens, return_counts=True)[1] / size
+        entropy = float(-(share * np.log2(share)).sum() / blocks / np.log2(max(2, size)))
         return len(tokens), chars / len(tokens), float(self.is_byte[tokens].mean()), entropy
 
 
@@ -115,7 +123,9 @@ def judge(docs: DataFrame, model: bytes, text_col: str = "text", lang_col: str =
     ``base_failed`` marks texts of fewer than 10 words, or with more than a
     fifth of their words in repeated five-word runs. The others are kept
     unless a measure lies outside the band of their language. Null languages
-    form one language; null texts have no words and fail.
+    form one language; null texts have no words and fail. Repeated rows are
+    judged alike. ``doc`` is a struct of the columns in ``carry``, all by
+    default, so no column name can clash.
     """
     def start():
         pieces = Pieces(model)
@@ -130,21 +140,30 @@ def judge(docs: DataFrame, model: bytes, text_col: str = "text", lang_col: str =
         return compute
 
     fields = f"{COUNTS}, n_tokens long, " + ", ".join(f"{m} double" for m in MEASURES)
-    rows = docs.withColumn("_lang", F.col(f"`{lang_col}`"))
-    rows = with_text_columns(rows, text_col, fields, start, carry=[*(carry or docs.columns), "_lang"])
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry or docs.columns]).alias("doc"),
+                       F.col(f"`{lang_col}`").alias("lang"), F.col(f"`{text_col}`").alias("text"))
+    rows = with_text_columns(rows, "text", fields, start, ["doc", "lang"]).select(
+        "doc.*", *COUNTS.replace(" long", "").split(", "), "n_tokens", *MEASURES)
     rows = stored(rows.withColumn("base_failed", (F.col("n_words") < 10) | (
-        100 * F.col("n_repeat_words") > 20 * F.col("n_words"))), "text-measures")
-    length = F.floor(F.log2(F.greatest(F.col("n_words"), F.lit(1))))
-    usual = rows.filter(~F.col("base_failed") & (F.col("n_tokens") >= LEAST_TOKENS)).groupBy(
-        F.col("doc._lang").alias("of"), length.alias("long")).agg(*[F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"usual_{m}") for m in MEASURES])
+        100 * F.col("n_repeat_words") > 20 * F.col("n_words"))).withColumn(
+        "length", F.floor(F.log2(F.greatest("n_words", F.lit(1))))), "text-measures")
+    bands = F.struct(*[F.percentile_approx(m, [0.25, 0.75], 1000).alias(m) for m in MEASURES])
+    groups = stored(rows.filter(~F.col("base_failed")).rollup("lang", "length").agg(
+        F.grouping_id().alias("level"), F.when(F.count("*") >= LEAST_TEXTS, bands).alias("usual")), "usual-measures")
+    alike = groups.filter("level = 0").select(F.col("lang").alias("of"), F.col("length").alias("long"), F.col("usual").alias("usual_alike"))
+    language = groups.filter("level = 1").select(F.col("lang").alias("all_of"), F.col("usual").alias("usual_language"))
+    overall = groups.filter("level = 3").select(F.lit(True).alias("any"), F.col("usual").alias("usual_overall"))
+    judged = rows.join(alike, rows["lang"].eqNullSafe(F.col("of")) & (F.col("length") == F.col("long")), "left").join(
+        language, rows["lang"].eqNullSafe(F.col("all_of")), "left").join(overall, ~rows["base_failed"] == F.col("any"), "left")
+    usual = F.coalesce("usual_alike", "usual_language", "usual_overall")
+    reach = REACH * F.sqrt(1 + SHORT / F.greatest("n_tokens", F.lit(1)))
     inside = F.lit(True)
     for m in MEASURES:
-        low, high = F.col(f"usual_{m}")[0], F.col(f"usual_{m}")[1]
-        room = REACH * F.greatest(high - low, F.lit(LEAST_RANGE[m]))
+        low, high = usual[m][0], usual[m][1]
+        room = reach * F.greatest(high - low, F.lit(LEAST_RANGE[m]))
         inside &= F.coalesce(F.col(m).between(low - room, high + room), F.lit(True))
-    kept = ~F.col("base_failed") & ((F.col("n_tokens") < LEAST_TOKENS) | inside)
-    judged = rows.join(usual, F.col("doc._lang").eqNullSafe(F.col("of")) & (length == F.col("long")), "left").withColumn("kept", kept)
-    return judged.withColumn("doc", F.col("doc").dropFields("_lang")).drop("of", "long", *[f"usual_{m}" for m in MEASURES])
+    return judged.select("doc", *COUNTS.replace(" long", "").split(", "), "n_tokens", *MEASURES, "base_failed",
+                         (~F.col("base_failed") & inside).alias("kept"))
 
 
 def read_vocabulary(folder: str | None = None, name: str = MODEL) -> bytes:

@@ -78,6 +78,18 @@ def test_rules(spark):
     assert not any(judged[i].kept for i in (None, 1, 2, 3, 4, bad[0][0]))
 
 
+def test_rules_reject_noise_of_any_length_and_language(spark):
+    good, pick = texts(200)[0], random.Random(8)
+    # Noise made up for this test: characters that no vocabulary has.
+    noise = [(9000 + i, " ".join(chr(pick.randrange(0x2A00, 0x2AFF)) * 2 for _ in range(count)), lang)
+             for i, (count, lang) in enumerate([(12, "en"), (80, "xx"), (3000, "en"), (80, None)])]
+    docs = documents(spark, good + noise).selectExpr("*", "1 as _lang", "2 as length", "3 as n_words", "4 as usual")
+    judged = {r.doc.doc_id: r for r in quality_rules.judge(docs, quality_rules.read_vocabulary()).collect()}
+    assert not any(judged[i].kept for i, _, _ in noise) and not any(judged[i].base_failed for i, _, _ in noise)
+    assert np.mean([judged[i].kept for i, _, _ in good]) > 0.98
+    assert set(judged[9000].doc.asDict()) == set(docs.columns)
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav><div class="ad">Buy now, it is cheap</div>
 <article><h1>A &amp; B</h1><p>First <b>bo</b>ld
  text that goes on for a while<br>and more<p>Second paragraph, with <a href=x>a link</a>.<ul><li>One<li>Two</ul></article>
