@@ -50,9 +50,13 @@ def first_weights(seed: int = 3) -> dict[str, np.ndarray]:
 def forward(w: dict, inputs: np.ndarray) -> tuple:
     """Score of each class after each of the last ``STRIDE`` inputs of a window, and what led to it.
 
-    A softmax over the scores gives the probabilities.
+    A softmax over the scores gives the probabilities. Here and in
+    ``gradients`` matrices are multiplied window by window: for products of
+    that size numpy starts no threads, which would only keep other tasks'
+    cores busy.
     """
-    x = w["embed"][inputs] + w["place"]
+    x = w["embed"][inputs]
+    x += w["place"]
     last = x[:, CONTEXT - STRIDE :]
     query, key, value = last @ w["query"], x @ w["key"], x @ w["value"]
     looks = query @ key.transpose(0, 2, 1)
@@ -61,52 +65,48 @@ def forward(w: dict, inputs: np.ndarray) -> tuple:
     np.exp(looks, out=looks)
     looks /= (looks @ np.ones(CONTEXT, np.float32))[..., None]
     seen = np.concatenate([last, looks @ value], -1)
-    inner = seen.reshape(-1, 2 * WIDTH) @ w["inner"]
+    inner = seen @ w["inner"]
     inner += w["inner_bias"]
     np.tanh(inner, out=inner)
     scores = inner @ w["outer"]
     scores += w["outer_bias"]
-    shape = seen.shape[:2]
-    return scores.reshape(*shape, CLASSES), x, last, query, key, value, looks, seen, inner.reshape(*shape, HIDDEN)
+    return scores, x, last, query, key, value, looks, seen, inner
+
+
+def _summed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Products of the rows of two layers, summed over all windows."""
+    return (a.transpose(0, 2, 1) @ b).sum(0)
 
 
 def gradients(w: dict, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
     """Of the mean loss over the targets, which are classes or -1 for none."""
-    scores, x, last, query, key, value, looks, seen, inner = forward(w, inputs)
-    flat = lambda a: a.reshape(-1, a.shape[-1])
-    wanted = targets.ravel()
-    there = np.flatnonzero(wanted >= 0)
-    error = flat(scores)
+    error, x, last, query, key, value, looks, seen, inner = forward(w, inputs)
+    window, place = np.nonzero(targets >= 0)
+    share = np.float32(1 / max(1, len(window)))
     np.exp(error, out=error)
-    share = np.zeros(len(error), np.float32)
-    share[there] = np.float32(1 / max(1, len(there)))
-    error *= (share / (error @ np.ones(CLASSES, np.float32)))[:, None]
-    error[there, wanted[there]] -= share[there]
-    inner, seen = flat(inner), flat(seen)
-    g = {"outer": inner.T @ error, "outer_bias": np.ones(len(error), np.float32) @ error}
+    error *= ((targets >= 0) * share / (error @ np.ones(CLASSES, np.float32)))[..., None]
+    error[window, place, targets[window, place]] -= share
+    g = {"outer": _summed(inner, error), "outer_bias": error.sum(0).sum(0)}
     back = error @ w["outer"].T
-    inner *= inner
-    np.subtract(1, inner, out=inner)
-    back *= inner
-    g |= {"inner": seen.T @ back, "inner_bias": np.ones(len(back), np.float32) @ back}
-    back = (back @ w["inner"].T).reshape(*last.shape[:2], 2 * WIDTH)
-    to_last, to_mix = back[..., :WIDTH], np.ascontiguousarray(back[..., WIDTH:])
+    back *= 1 - inner * inner
+    g |= {"inner": _summed(seen, back), "inner_bias": back.sum(0).sum(0)}
+    back = back @ w["inner"].T
+    to_last, to_mix = back[..., :WIDTH], back[..., WIDTH:]
     to_value = looks.transpose(0, 2, 1) @ to_mix
     to_looks = to_mix @ value.transpose(0, 2, 1)
     to_looks -= ((to_looks * looks) @ np.ones(CONTEXT, np.float32))[..., None]
     to_looks *= looks
     to_looks *= np.float32(WIDTH**-0.5)
     to_query, to_key = to_looks @ key, to_looks.transpose(0, 2, 1) @ query
-    g |= {"query": flat(last).T @ flat(to_query), "key": flat(x).T @ flat(to_key), "value": flat(x).T @ flat(to_value)}
-    to_x = flat(to_key) @ w["key"].T
-    to_x += flat(to_value) @ w["value"].T
-    to_x = to_x.reshape(x.shape)
-    to_x[:, CONTEXT - STRIDE :] += to_last + (flat(to_query) @ w["query"].T).reshape(last.shape)
+    g |= {"query": _summed(last, to_query), "key": _summed(x, to_key), "value": _summed(x, to_value)}
+    to_x = to_key @ w["key"].T
+    to_x += to_value @ w["value"].T
+    to_x[:, CONTEXT - STRIDE :] += to_last + to_query @ w["query"].T
     g |= {"place": to_x.sum(0), "embed": np.zeros_like(w["embed"])}
     order = np.argsort(inputs.astype(np.int16), axis=None, kind="stable")
     row = inputs.ravel()[order]
     first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
-    g["embed"][row[first]] = np.add.reduceat(flat(to_x)[order], first)
+    g["embed"][row[first]] = np.add.reduceat(to_x.reshape(-1, WIDTH)[order], first)
     return g
 
 
