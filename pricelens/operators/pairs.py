@@ -9,7 +9,8 @@ names share lies inside both prefixes. Candidate pairs are therefore the
 pairs whose prefixes share a trigram (prefix filtering, as in set-similarity
 joins on MapReduce, Vernica et al., SIGMOD 2010), and each candidate is then
 scored exactly. Rare trigrams come first, so the lists being joined are
-short; no group emits all its pairs.
+short; no group emits all its pairs. Names are compared, not the ids that
+carry them, so a name that many listings share costs one comparison.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.similarity import normalized_for_trigrams, score_normalized, trigrams
+from ..functions.similarity import normalized_for_trigrams, trigrams, with_normalized_score
 from ..session import materialize
 
 
@@ -40,25 +41,32 @@ def similar_pairs(names: DataFrame, id_col: str, name_col: str, block_cols: list
     all name pairs of the two ids.
     """
     missing = prefix_share(min_score)
-    # Each name is normalized once; the table is read four times below, so it
+    # Each name is normalized once; the table is read several times below, so it
     # is checkpointed in the shared folder rather than recomputed each time.
     base = (names.select(*block_cols, F.col(id_col).alias("id"), F.col(name_col).alias("name")).distinct()
             .select(*block_cols, "id", normalized_for_trigrams(F.col("name")).alias("norm")).distinct())
-    base = materialize(base.withColumn("grams", trigrams(F.col("norm"))).filter(F.size("grams") > 0))
-    entries = base.select(*block_cols, "id", "norm", F.size("grams").alias("n"), F.explode("grams").alias("g"))
-    per_name = entries.groupBy(*block_cols, "id", "norm", "n", "g").agg(F.count("*").alias("m"))
+    holders = materialize(base.filter(F.length("norm") >= 3))
+    # Ids with the same name are compared once, as that name.
+    texts = holders.select(*block_cols, "norm").distinct().withColumn("grams", trigrams(F.col("norm")))
+    entries = texts.select(*block_cols, "norm", F.size("grams").alias("n"), F.explode("grams").alias("g"))
+    per_name = entries.groupBy(*block_cols, "norm", "n", "g").agg(F.count("*").alias("m"))
     freq = per_name.groupBy(*block_cols, "g").agg(F.count("*").alias("df"))
     ranked = per_name.join(freq, [*block_cols, "g"])
-    w = Window.partitionBy(*block_cols, "id", "norm").orderBy("df", "g").rowsBetween(
+    w = Window.partitionBy(*block_cols, "norm").orderBy("df", "g").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     cum = ranked.withColumn("cum", F.sum("m").over(w))
     prefix = materialize(cum.filter(F.col("cum") - F.col("m") <= F.lit(missing) * F.col("n")).select(
-        *block_cols, "g", "id", "norm"))
-    left = prefix.select(*block_cols, "g", F.col("id").alias("left_id"), F.col("norm").alias("left_norm"))
-    right = prefix.select(*block_cols, "g", F.col("id").alias("right_id"), F.col("norm").alias("right_norm"))
-    cands = left.join(right, [*block_cols, "g"]).filter(F.col("left_id") < F.col("right_id")).select(
-        *block_cols, "left_id", "left_norm", "right_id", "right_norm").distinct()
-    scored = cands.select(*block_cols, "left_id", "right_id",
-                          score_normalized(F.col("left_norm"), F.col("right_norm")).alias("similarity"))
-    return scored.filter(F.col("similarity") >= min_score).groupBy(*block_cols, "left_id", "right_id").agg(
+        *block_cols, "g", "norm", "n"))
+    left = prefix.select(*block_cols, "g", F.col("norm").alias("left_norm"), F.col("n").alias("left_n"))
+    right = prefix.select(*block_cols, "g", F.col("norm").alias("right_norm"), F.col("n").alias("right_n"))
+    near = F.least("left_n", "right_n") >= F.lit(1 - missing) * F.greatest("left_n", "right_n")
+    cands = left.join(right, [*block_cols, "g"]).filter((F.col("left_norm") <= F.col("right_norm")) & near).select(
+        *block_cols, "left_norm", "right_norm").distinct()
+    scored = materialize(with_normalized_score(cands, "left_norm", "right_norm").filter(F.col("similarity") >= min_score))
+    one = holders.select(*block_cols, F.col("norm").alias("left_norm"), F.col("id").alias("a"))
+    other = holders.select(*block_cols, F.col("norm").alias("right_norm"), F.col("id").alias("b"))
+    # Two ids with one name meet twice, once in each order.
+    pairs = scored.join(one, [*block_cols, "left_norm"]).join(other, [*block_cols, "right_norm"]).filter(
+        (F.col("a") < F.col("b")) | ((F.col("a") > F.col("b")) & (F.col("left_norm") != F.col("right_norm"))))
+    return pairs.groupBy(*block_cols, F.least("a", "b").alias("left_id"), F.greatest("a", "b").alias("right_id")).agg(
         F.max("similarity").alias("similarity"))
