@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.similarity import name_similarity
+from ..functions.similarity import with_name_similarity
 from ..functions.text import clean_name, pack_count
 
 _SIZE = (r"(?<![0-9A-Za-z_])([0-9]+(?:[.,][0-9]+)?)\s?"
@@ -33,13 +33,11 @@ def base_size(name: Column) -> Column:
     low = F.lower(name)
     number = F.nullif(F.regexp_extract(low, _SIZE, 1), F.lit(""))
     unit = F.nullif(F.regexp_extract(low, _SIZE, 2), F.lit(""))
-    dim = F.lit(None).cast("string")
-    factor = F.lit(None).cast("double")
-    for word, (d, f) in UNITS.items():
-        dim = F.when(unit == word, F.lit(d)).otherwise(dim)
-        factor = F.when(unit == word, F.lit(f)).otherwise(factor)
-    amount = F.regexp_replace(number, ",", ".").try_cast("double") * factor
-    return F.when(number.isNotNull(), F.struct(dim.alias("dim"), amount.alias("amount")))
+    known = F.create_map(*[x for word, (dim, factor) in UNITS.items() for x in (
+        F.lit(word), F.struct(F.lit(dim).alias("dim"), F.lit(factor).alias("factor")))])
+    found = F.try_element_at(known, unit)
+    amount = F.regexp_replace(number, ",", ".").try_cast("double") * found["factor"]
+    return F.when(number.isNotNull(), F.struct(found["dim"].alias("dim"), amount.alias("amount")))
 
 
 def word_overlap(a: Column, b: Column) -> Column:
@@ -52,22 +50,24 @@ def word_overlap(a: Column, b: Column) -> Column:
 
 def review_matches(pairs: DataFrame, product_col: str = "product_name", listing_col: str = "name") -> DataFrame:
     """Add size, pack, overlap checks and a verdict to (own product, listing) pairs."""
-    ps, ls = base_size(F.col(product_col)), base_size(F.col(listing_col))
-    size_ok = (ps.getField("dim") == ls.getField("dim")) & (
-        F.abs(ps.getField("amount") - ls.getField("amount")) <= F.lit(0.01) * F.greatest(ps.getField("amount"),
-                                                                                           ls.getField("amount")))
-    pack_ok = pack_count(F.col(product_col)) == pack_count(F.col(listing_col))
-    overlap = word_overlap(clean_name(product_col), clean_name(listing_col))
-    sim = name_similarity(clean_name(product_col), clean_name(listing_col))
+    # Each check becomes a column first, so that none is computed again for the reasons and the verdict.
+    checked = with_name_similarity(pairs, clean_name(product_col), clean_name(listing_col)).withColumns({
+        "_ps": base_size(F.col(product_col)), "_ls": base_size(F.col(listing_col)),
+        "pack_match": pack_count(F.col(product_col)) == pack_count(F.col(listing_col)),
+        "word_overlap": word_overlap(clean_name(product_col), clean_name(listing_col))})
+    ps, ls = F.col("_ps"), F.col("_ls")
+    size_ok = (ps["dim"] == ls["dim"]) & (
+        F.abs(ps["amount"] - ls["amount"]) <= F.lit(0.01) * F.greatest(ps["amount"], ls["amount"]))
+    sized = ps.isNotNull() & ls.isNotNull()
     reasons = F.array_compact(F.array(
-        F.when(ps.isNull() | ls.isNull(), F.lit("size missing")),
-        F.when(ps.isNotNull() & ls.isNotNull() & ~size_ok, F.lit("size differs")),
-        F.when(~pack_ok, F.lit("pack differs")),
-        F.when(overlap < 0.5, F.lit("few shared words")),
-        F.when(sim <= 50, F.lit("low similarity"))))
-    verdict = (F.when(ps.isNotNull() & ls.isNotNull() & (~size_ok | ~pack_ok), F.lit("different"))
-               .when(F.size(reasons) == 0, F.lit("same"))
+        F.when(~sized, F.lit("size missing")),
+        F.when(sized & ~size_ok, F.lit("size differs")),
+        F.when(~F.col("pack_match"), F.lit("pack differs")),
+        F.when(F.col("word_overlap") < 0.5, F.lit("few shared words")),
+        F.when(F.col("similarity") <= 50, F.lit("low similarity"))))
+    verdict = (F.when(sized & (~size_ok | ~F.col("pack_match")), F.lit("different"))
+               .when(F.size("reasons") == 0, F.lit("same"))
                .otherwise(F.lit("unsure")))
-    return pairs.select("*", sim.alias("similarity"), F.coalesce(size_ok, F.lit(False)).alias("size_match"),
-                        pack_ok.alias("pack_match"), overlap.alias("word_overlap"), verdict.alias("verdict"),
-                        reasons.alias("reasons"))
+    return checked.withColumn("reasons", reasons).select(
+        *pairs.columns, "similarity", F.coalesce(size_ok, F.lit(False)).alias("size_match"), "pack_match", "word_overlap",
+        verdict.alias("verdict"), "reasons")
