@@ -55,7 +55,10 @@ def part_hashes(values: np.ndarray, similarity: int) -> np.ndarray:
     Sets of one size class are dealt over more parts than they can differ in.
     Parts without values say nothing, so a set is dealt again, in another way,
     until enough of its parts have values; a set that is like it and needed
-    fewer ways meets it in one of those.
+    fewer ways meets it in one of those. Of the last way, only as many parts as
+    the sets can differ in and one more are kept, the largest ones: the largest
+    part that two sets have in common is among them in both. Small parts are
+    left out because unlike texts share them by chance.
     """
     largest = len(values) * 100 // similarity
     out = []
@@ -69,6 +72,9 @@ def part_hashes(values: np.ndarray, similarity: int) -> np.ndarray:
             order = np.argsort(part, kind="stable")
             used, first = np.unique(part[order], return_index=True)
             sums = np.add.reduceat((mixed ^ (mixed >> np.uint64(29)))[order], first)
+            if len(used) > differ + 1:
+                held = np.lexsort((sums, used, -np.diff(first, append=len(part))))[: differ + 1]
+                used, sums = used[held], sums[held]
             tag = (used + np.uint64((number << 40) + (way << 32) + 1)) * np.uint64(_ODD)
             out.append((sums ^ tag ^ (tag >> np.uint64(32))) * np.uint64(_ODD))
             way += 1

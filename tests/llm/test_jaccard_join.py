@@ -80,3 +80,13 @@ def test_regions_keep_close_sets_together():
 
 def test_an_empty_table(spark):
     assert jaccard_join.join_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_sets_with_a_common_passage_seldom_share_a_part():
+    pick = np.random.default_rng(4)
+    passage = pick.integers(0, 2**64, 30, np.uint64)
+    times = {}
+    for _ in range(300):
+        for part in set(jaccard_join.part_hashes(np.unique(np.append(passage, pick.integers(0, 2**64, 270, np.uint64))), 85)):
+            times[part] = times.get(part, 0) + 1
+    assert sum(n for n in times.values() if n > 1) < 100
