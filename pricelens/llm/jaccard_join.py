@@ -2,7 +2,10 @@
 
 Sets within a distance share a whole part of themselves: if their values are
 dealt over more parts than the two sets may differ in, one part must be equal.
-Sets that share a part form a space, and no link leads out of it.
+Unlike sets share a part now and then, in more texts more often, so the sets of
+a part are compared by sketches that never make two sets look less alike than
+they are. Sets that share a part and have like sketches form a space, and no
+link leads out of it.
 
 Sets with too many values that no other set of their space has are left out,
 and a task first tells apart the sets that share none of their rarest values.
@@ -41,6 +44,10 @@ SPACE_VALUES = 8_000_000
 CELLS = 16_000_000
 # Sizes are classed by powers of this; every size may meet the next larger class.
 SIZE_CLASS = 1.6
+# Bits of a set's sketch. Linked sets of up to 3 times as many values still look more alike than chance makes them.
+SKETCH_BITS = 1024
+# Sets of one part whose sketches are compared; those of a part with more are all taken to be alike.
+SKETCHES_COMPARED = 50_000
 # Rows up to which the list of texts to read again is broadcast; a longer one is joined by shuffle.
 BROADCAST_ROWS = 1_000_000
 # Set keys a task remembers so as not to repeat the parts of copies; only speed depends on it.
@@ -81,6 +88,34 @@ def part_hashes(values: np.ndarray, similarity: int) -> np.ndarray:
     return np.concatenate(out).view(np.int64)
 
 
+def sketch(values: np.ndarray) -> bytes:
+    """For each of ``SKETCH_BITS`` groups of values, whether the set has an odd number of them.
+
+    Each value that only one of two sets has changes one bit, so sketches
+    differ in at most as many bits as their sets do in values.
+    """
+    group = (values * np.uint64(_ODD)) >> np.uint64(32)
+    return np.packbits(np.bincount((group % np.uint64(SKETCH_BITS)).view(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
+
+
+def _may_link(sizes: np.ndarray, sketches: np.ndarray, one, other, similarity: int) -> np.ndarray:
+    apart = np.bitwise_count(sketches[one] ^ sketches[other]).sum(axis=-1, dtype=np.int64)
+    return apart * (100 + similarity) <= (sizes[one] + sizes[other]) * (100 - similarity)
+
+
+def like_sketches(sizes: np.ndarray, sketches: np.ndarray, similarity: int) -> Iterator[tuple[int, int]]:
+    """Pairs that connect all sets whose sketches allow a link, without spelling out every pair."""
+    left = np.arange(len(sizes))
+    while len(left):
+        reached, left = [left[0]], left[1:]
+        while reached and len(left):
+            one = reached.pop()
+            near = _may_link(sizes, sketches, left, one, similarity)
+            found, left = left[near], left[~near]
+            reached += found.tolist()
+            yield from ((one, other) for other in found)
+
+
 def shared_counts(pivots: list[np.ndarray], sets: list[np.ndarray]) -> np.ndarray:
     """How many values each pivot (row) shares with each set (column)."""
     out = np.zeros((len(pivots), len(sets)), np.int64)
@@ -185,7 +220,11 @@ def connect(sets: list[np.ndarray], similarity: int) -> list[int]:
 
 
 def _sketches(docs: DataFrame, width: int, similarity: int) -> DataFrame:
-    """(id, text_key, n_shingles, set_key, parts) of rows (id, text_key, text); the last two are null without words."""
+    """(id, text_key, n_shingles, set_key, parts, sketch) of rows (id, text_key, text).
+
+    The last three are null without words. Parts and sketch may also be null
+    where another row has the same set.
+    """
     def start():
         ids, seen = WordIds(), set()
 
@@ -194,7 +233,8 @@ def _sketches(docs: DataFrame, width: int, similarity: int) -> DataFrame:
             for text in texts:
                 found = shingles(ids.of(lower_words(text)), width)
                 key = xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None
-                out.append((len(found), key, part_hashes(found, similarity) if key and key not in seen else None))
+                new = key and key not in seen
+                out.append((len(found), key, part_hashes(found, similarity) if new else None, sketch(found) if new else None))
                 seen.add(key)
             if len(seen) > REMEMBERED_KEYS:
                 seen.clear()
@@ -202,43 +242,74 @@ def _sketches(docs: DataFrame, width: int, similarity: int) -> DataFrame:
 
         return compute
 
-    return with_text_columns(docs, "text", "n_shingles long, set_key binary, parts array<long>", start,
-                             carry=["id", "text_key"]).select("doc.*", "n_shingles", "set_key", "parts")
+    return with_text_columns(docs, "text", "n_shingles long, set_key binary, parts array<long>, sketch binary", start,
+                             carry=["id", "text_key"]).select("doc.*", "n_shingles", "set_key", "parts", "sketch")
 
 
-def _spaces(rows: DataFrame) -> DataFrame:
-    """(node, label): the space of each set that shares a part with another set; nodes are hashes of set keys.
+def _spaces(rows: DataFrame, similarity: int) -> DataFrame:
+    """(node, label): the space of each set that shares a part with a set of like sketch; nodes are hashes of set keys.
 
-    Parts travel once, sorted into ranges, so a part of very many sets is
-    spread over several tasks. A task links the sets of each part to the first
-    one it sees, and hands on the first of its outermost parts, which may go
-    on in the next range.
+    ``rows`` are (set_key, n, parts, sketch). Parts travel once, sorted into
+    ranges, so a part of very many sets is spread over several tasks. Parts
+    with the same sets, as those of two copies with an edit, count once.
     """
-    parts = rows.filter("parts is not null").select(F.explode("parts").alias("part"), F.xxhash64("set_key").alias("node"))
+    rows = rows.filter("parts is not null").withColumn("node", F.xxhash64("set_key"))
 
-    def run(batches):
-        last, edges, ends = None, [], []
+    def shared(batches):
         for batch in filter(len, batches):
             part, node = (c.to_numpy() for c in batch.columns)
+            new = np.append(True, (part[1:] != part[:-1]) | (node[1:] != node[:-1]))
+            part, node = part[new], node[new]
             starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-            first = node[starts]
-            if last is None:
-                ends.append((part[0], first[0]))
-            elif last[0] == part[0]:
-                first[0] = last[1]
-            last = part[-1], first[-1]
-            first = np.repeat(first, np.diff(np.append(starts, len(part))))
-            links = np.unique(np.stack([first, node], axis=1)[first != node], axis=0)
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(links), pa.int64()), pa.array(links[:, 0]), pa.array(links[:, 1])], ["part", "a", "b"])
-        if last:
-            ends.append(last)
-            yield pa.RecordBatch.from_arrays([pa.array([e[i] for e in ends], pa.int64()) for i in (0, 1, 1)], ["part", "a", "b"])
-
-    found = stored(parts.repartitionByRange("part", "node").sortWithinPartitions("part", "node").mapInArrow(
-        run, "part long, a long, b long"), "part-links")
-    ends = found.filter("part is not null").select("part", "b")
-    across = ends.join(ends.groupBy("part").agg(F.min("b").alias("a")), "part").filter("a != b")
-    return connected_components(found.filter("part is null").select("a", "b").unionByName(across.select("a", "b")).distinct(), "a", "b")
+            sizes = np.diff(starts, append=len(part))
+            mixed = node.view(np.uint64) * np.uint64(_ODD)
+            name = np.add.reduceat(mixed ^ (mixed >> np.uint64(29)), starts).view(np.int64)
+            # The outermost parts may go on in another batch, so they keep their own name.
+            name[[0, -1]] = part[[0, -1]]
+            once = np.zeros(len(starts), bool)
+            once[np.unique(name, return_index=True)[1]] = True
+            once &= sizes > 1
+            once[[0, -1]] = True
+            held = np.repeat(once, sizes)
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(name, sizes)[held]), pa.array(node[held])], ["part", "node"])
+
+    def compared(batches):
+        held = []
+        for batch in filter(len, batches):
+            part = batch.column(0).to_numpy()
+            last = int(np.searchsorted(part, part[-1])) if part[0] != part[-1] else 0
+            if held and (last or held[0].column(0)[0].as_py() != part[0]):
+                yield edges([*held, batch.slice(0, last)])
+                held = []
+            elif last:
+                yield edges([batch.slice(0, last)])
+            held.append(batch.slice(last))
+        if held:
+            yield edges(held)
+
+    def edges(batches):
+        part, node, sizes, sketches = pa.Table.from_batches(batches).columns
+        part, node, sizes = part.to_numpy(), node.to_numpy(), sizes.to_numpy()
+        sketches = np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(len(part), -1)
+        starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        ends = np.append(starts[1:], len(part))
+        # Most parts have two sets; these are compared all at once.
+        two = starts[ends - starts == 2]
+        two = two[_may_link(sizes, sketches, two, two + 1, similarity)]
+        more = ends - starts > 2
+        pairs = [(a + at, b + at) for at, end in zip(starts[more].tolist(), ends[more].tolist())
+                 for a, b in like_sketches(sizes[at:end], sketches[at:end], similarity)]
+        a, b = node[np.concatenate([np.stack([two, two + 1], axis=1), np.array(pairs, np.int64).reshape(-1, 2)])].T
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    parts = rows.select(F.explode("parts").alias("part"), "node").repartitionByRange("part", "node").sortWithinPartitions("part", "node")
+    found = stored(parts.mapInArrow(shared, "part long, node long").distinct(), "shared-parts")
+    sized = found.join(found.groupBy("part").agg(F.count("*").alias("sets"), F.min("node").alias("least")).filter("sets > 1"), "part")
+    alike = sized.filter(F.col("sets") <= SKETCHES_COMPARED).select("part", "node").join(
+        rows.select("node", "n", "sketch").dropDuplicates(["node"]), "node").select("part", "node", "n", "sketch").repartition(
+        "part").sortWithinPartitions("part").mapInArrow(compared, "a long, b long")
+    return connected_components(alike.unionByName(sized.filter(F.col("sets") > SKETCHES_COMPARED).select(
+        F.col("least").alias("a"), F.col("node").alias("b"))), "a", "b")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -292,15 +363,17 @@ def _peeled(sets: DataFrame, similarity: int) -> DataFrame:
 
     def parts(batches):
         for batch in batches:
-            found = [part_hashes(np.frombuffer(v, np.uint64), similarity) for v in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["set_key", "parts"])
+            found = [np.frombuffer(v, np.uint64) for v in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([part_hashes(v, similarity) for v in found], pa.list_(pa.int64())),
+                                              pa.array(map(sketch, found), pa.binary())], ["set_key", "n", "parts", "sketch"])
 
     of = F.xxhash64("set_key")
     own = sets.select(of.alias("of"), "space", "shingles").mapInArrow(values, "of long, value long").groupBy("value").agg(
         F.count("*").alias("times"), F.min("of").alias("of")).filter("times = 1").groupBy("of").agg(F.count("*").alias("own"))
     left = stored(sets.join(own, of == F.col("of"), "left").filter(
         F.coalesce("own", F.lit(0)) <= F.floor(F.col("n") * (100 - similarity) / 100)).select("set_key", "n", "shingles"), "peeled-sets")
-    spaces = _spaces(left.select("set_key", "shingles").mapInArrow(parts, "set_key binary, parts array<long>"))
+    spaces = _spaces(left.select("set_key", "n", "shingles").mapInArrow(
+        parts, "set_key binary, n long, parts array<long>, sketch binary"), similarity)
     return left.join(spaces, of == F.col("node")).select(F.col("label").alias("space"), "set_key", "n", "shingles")
 
 
@@ -405,7 +478,7 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = stored(_sketches(texts, width, similarity), "set-parts")
     classes = stored(rows.filter("n_shingles > 0").groupBy("set_key").agg(
         F.min("id").alias("id"), F.min(F.struct("id", "text_key")).alias("first"), F.max("n_shingles").alias("n")), "set-classes")
-    spaces = _spaces(rows)
+    spaces = _spaces(rows.select("set_key", F.col("n_shingles").alias("n"), "parts", "sketch"), similarity)
     wanted = stored(classes.join(spaces, F.xxhash64("set_key") == F.col("node")).select(
         F.col("label").alias("space"), "set_key", "n", F.col("first.id").alias("first_id"), F.col("first.text_key").alias("first_key")), "spaces")
     sets = stored(_sets(texts, wanted, width), "sets")

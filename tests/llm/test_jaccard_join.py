@@ -90,3 +90,23 @@ def test_sets_with_a_common_passage_seldom_share_a_part():
         for part in set(jaccard_join.part_hashes(np.unique(np.append(passage, pick.integers(0, 2**64, 270, np.uint64))), 85)):
             times[part] = times.get(part, 0) + 1
     assert sum(n for n in times.values() if n > 1) < 100
+
+
+def test_sketches_tell_unlike_sets_apart_and_keep_linked_ones():
+    pick = np.random.default_rng(5)
+    passage = pick.integers(0, 2**64, 60, np.uint64)
+    sets = [np.unique(np.append(passage, pick.integers(0, 2**64, size, np.uint64))) for size in (200, 400, 1200) for _ in range(20)]
+    sets += [np.append(s[len(s) * 8 // 100 :], pick.integers(0, 2**64, len(s) * 8 // 100, np.uint64)) for s in sets]
+    sketches = np.frombuffer(b"".join(map(jaccard_join.sketch, sets)), np.uint64).reshape(len(sets), -1)
+    pairs = jaccard_join.like_sketches(np.array([len(s) for s in sets]), sketches, 85)
+    assert sorted((int(a), int(b)) for a, b in pairs) == [(i, i + 60) for i in range(60)]
+
+
+def test_texts_with_a_common_passage_form_no_space(spark):
+    pick = np.random.default_rng(6)
+    passage = pick.integers(0, 2**64, 150, np.uint64)
+    sets = [np.unique(np.append(passage, pick.integers(0, 2**64, 150, np.uint64))) for _ in range(60)]
+    sets.append(np.append(sets[0][:-5], np.uint64(7)))
+    rows = [(bytes([i]), len(s), jaccard_join.part_hashes(s, 85).tolist(), jaccard_join.sketch(s)) for i, s in enumerate(sets)]
+    found = jaccard_join._spaces(spark.createDataFrame(rows, "set_key binary, n long, parts array<long>, sketch binary"), 85)
+    assert found.count() == 2 and found.select("label").distinct().count() == 1
