@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from ..session import read_table, stored
 from .quality_rules import Pieces, read_vocabulary
-from .texts import TEXTS_AT_ONCE, with_text_columns
+from .texts import TEXTS_AT_ONCE, small_batches, with_text_columns
 from .words import lower_words
 
 CONTEXT, STRIDE = 32, 24
@@ -31,6 +31,8 @@ WIDTH, HIDDEN, CLASSES, SINGLE, KNOWN = 16, 32, 96, 80, 4000
 ROUNDS, BATCH, RATE = 3, 64, 0.02
 # A word with at least 1 / FREQUENT of all tokens is sent to every task: there are at most FREQUENT of them.
 FREQUENT = 4_000_000
+# Texts counted at once in a task; it bounds memory and changes no result.
+COUNTED_AT_ONCE = 4096
 # Windows scored at once: so few that their scores stay in a core's cache.
 WINDOWS_AT_ONCE = 64
 # Windows shuffled and trained on together; it bounds a task's memory.
@@ -169,42 +171,63 @@ def train_part(w: dict, vocabulary: Vocabulary, sequences: Iterable[np.ndarray],
     return w, count + (train(held) if held else 0)
 
 
+def subword_type(end: int) -> np.dtype:
+    """The smallest type that holds all subword ids up to ``end``."""
+    return np.min_scalar_type(end)
+
+
+def _unpacked(column: pa.Array, kind: type) -> np.ndarray:
+    """The numbers of all rows of a column of packed numbers."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
 def _tokenized(docs: DataFrame, learn: Column, text_col: str, model: bytes, carry: list[str] | None) -> DataFrame:
     """(doc, learn, ...) with the distinct words of each text by hash, how often each occurs, and its subwords.
 
-    ``turn`` deals the texts out to the rounds of training.
+    Each list of numbers is packed into one binary value, which takes Spark and
+    the tasks less memory and time than an array: words as int64, times as
+    int32, subwords as the type of ``subword_type``. ``turn`` deals the texts
+    out to the rounds of training.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry or docs.columns]).alias("doc"), F.col(f"`{text_col}`").alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learn"))
 
     def start():
         pieces, turns = Pieces(model), cycle(range(ROUNDS))
+        end, kind = len(pieces.is_byte), subword_type(len(pieces.is_byte))
         end_key = np.array([xxhash.xxh3_64_intdigest(END)], np.uint64).view(np.int64)
 
         def compute(texts):
             out = []
             for own in pieces.numbers([lower_words(text) for text in texts]):
                 keys, times = np.unique(np.append(pieces.keys[own], end_key), return_counts=True)
-                out.append((len(own) + 1, keys, times.astype(np.int32), np.append(pieces.of(own), len(pieces.is_byte)).astype(np.int32), next(turns)))
+                out.append((len(own) + 1, keys.tobytes(), times.astype(np.int32).tobytes(),
+                            np.append(pieces.of(own), end).astype(kind).tobytes(), next(turns)))
             return list(zip(*out))
 
         return compute
 
-    fields = "n_tokens long, words array<long>, times array<int>, part array<int>, turn int"
+    fields = "n_tokens long, words binary, times binary, part binary, turn int"
     return with_text_columns(rows, "text", fields, start, ["doc", "learn"]).select("doc.*", *[f.split()[0] for f in fields.split(", ")])
 
 
-def _counted(texts: DataFrame) -> DataFrame:
+def _counted(texts: DataFrame, end: int) -> DataFrame:
     """(is_word, key, times): how often each word, by hash, and each subword, by id, occurs in the texts to learn from."""
+    def rows(is_word, keys, times):
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), is_word)), pa.array(keys, pa.int64()), pa.array(times, pa.int64())],
+                                          ["is_word", "key", "times"])
+
     def run(batches):
-        for batch in batches:
-            words, times, parts = (c.flatten().to_numpy() for c in batch.columns)
-            keys, where = np.unique(words, return_inverse=True)
-            subwords = np.bincount(parts)
-            there = np.flatnonzero(subwords)
-            for is_word, key, count in (True, keys, np.bincount(where, times, len(keys))), (False, there, subwords[there]):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), is_word)), pa.array(key.astype(np.int64)),
-                                                  pa.array(count.astype(np.int64))], ["is_word", "key", "times"])
+        subwords = np.zeros(end + 1, np.int64)
+        for whole in batches:
+            for first in range(0, whole.num_rows, COUNTED_AT_ONCE):
+                words, times, parts = whole.slice(first, COUNTED_AT_ONCE).columns
+                found = pa.table({"key": _unpacked(words, np.int64), "times": _unpacked(times, np.int32)}).group_by(
+                    "key", use_threads=False).aggregate([("times", "sum")]).combine_chunks()
+                yield rows(True, found["key"].to_numpy(), found["times_sum"].to_numpy())
+                subwords += np.bincount(_unpacked(parts, subword_type(end)), minlength=end + 1)
+        there = np.flatnonzero(subwords)
+        yield rows(False, there, subwords[there])
 
     return texts.filter("learn").select("words", "times", "part").mapInArrow(run, "is_word boolean, key long, times long").groupBy(
         "is_word", "key").agg(F.sum("times").alias("times"))
@@ -216,11 +239,11 @@ def fit(texts: DataFrame, counts: np.ndarray) -> tuple[Vocabulary, dict[str, np.
     Each of ``ROUNDS`` rounds takes its own share of the texts; after it the
     tasks' weights are averaged by the windows they saw.
     """
-    vocabulary, w = Vocabulary(counts), first_weights()
+    vocabulary, w, kind = Vocabulary(counts), first_weights(), subword_type(len(counts) - 1)
     edges = np.cumsum([0] + [int(np.prod(s)) for s in _SHAPES.values()])
     for turn in range(ROUNDS):
         def run(batches, w=w, turn=turn):
-            sequences = (part.values.to_numpy() for b in batches for part in b.column(0))
+            sequences = (np.frombuffer(part.as_py(), kind) for b in batches for part in b.column(0))
             done, count = train_part(w, vocabulary, sequences, RATE / (1 + 2 * turn), turn)
             if count:
                 flat = np.concatenate([done[k].ravel() for k in _SHAPES]).astype(np.float64)
@@ -261,14 +284,19 @@ def score_texts(docs: DataFrame, learn: Column, model: bytes, text_col: str = "t
     Every text is cut into subwords once; counts, training and scores read
     them from the shared folder.
     """
-    texts = stored(_tokenized(docs, learn, text_col, model, carry), "tokenized-texts")
-    counted = stored(_counted(texts), "language-counts")
+    spark = docs.sparkSession
+    with small_batches(spark, TEXTS_AT_ONCE):
+        texts = stored(_tokenized(docs, learn, text_col, model, carry), "tokenized-texts")
+    end = len(Pieces(model).is_byte)
+    with small_batches(spark, COUNTED_AT_ONCE):
+        counted = stored(_counted(texts, end), "language-counts")
     words = counted.filter("is_word").select("key", "times")
     all_words, distinct = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
-    counts = np.zeros(len(Pieces(model).is_byte) + 1)
+    counts = np.zeros(end + 1)
     for key, times in counted.filter("not is_word").select("key", "times").collect():
         counts[key] = times
-    vocabulary, w = fit(texts, counts)
+    with small_batches(spark, TEXTS_AT_ONCE):
+        vocabulary, w = fit(texts, counts)
     hot = words.filter(F.col("times") >= max(1, all_words / FREQUENT)).toPandas().sort_values("key")
     # One more entry than there are keys, so that looking past the last is no special case.
     hot_keys, hot_times = np.append(hot["key"].to_numpy(np.int64), 0), np.append(hot["times"].to_numpy(np.int64), 0)
@@ -277,14 +305,15 @@ def score_texts(docs: DataFrame, learn: Column, model: bytes, text_col: str = "t
         for whole in batches:
             for first in range(0, whole.num_rows, TEXTS_AT_ONCE):
                 batch = whole.slice(first, TEXTS_AT_ONCE)
-                own, sizes = batch.column("words").flatten().to_numpy(), batch.column("words").value_lengths().to_numpy()
-                times, text = batch.column("times").flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+                own, times = _unpacked(batch.column("words"), np.int64), _unpacked(batch.column("times"), np.int32)
+                sizes = np.array([len(x) // 4 for x in batch.column("times").to_pylist()])
+                text = np.repeat(np.arange(len(sizes)), sizes)
                 at = np.searchsorted(hot_keys[:-1], own)
                 known = np.where(hot_keys[at] == own, hot_times[at], 0)
                 is_hot = known > 0
                 known_times = np.where(is_hot, times, 0)
                 ends = np.append(0, np.cumsum(np.bincount(text[~is_hot], minlength=len(sizes)))).astype(np.int32)
-                logs = text_log_probability([part.values.to_numpy() for part in batch.column("part")], vocabulary, w)
+                logs = text_log_probability([np.frombuffer(part, subword_type(end)) for part in batch.column("part").to_pylist()], vocabulary, w)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc"), batch.column("n_tokens"),
                     pa.array(np.bincount(text, known_times, len(sizes)).astype(np.int64)),
@@ -293,8 +322,9 @@ def score_texts(docs: DataFrame, learn: Column, model: bytes, text_col: str = "t
 
     added = StructType.fromDDL("n_tokens long, hot_known long, hot_sum double, rare array<long>, rare_times array<int>, score double")
     names = ["doc", *added.names]
-    scored = stored(texts.select("doc", "n_tokens", "words", "times", "part").mapInArrow(
-        score, StructType([texts.schema["doc"], *added.fields])).withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+    with small_batches(spark, TEXTS_AT_ONCE):
+        scored = stored(texts.select("doc", "n_tokens", "words", "times", "part").mapInArrow(
+            score, StructType([texts.schema["doc"], *added.fields])).withColumn("row", F.monotonically_increasing_id()), "scored-texts")
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "rare_times")).alias("x")).select("row", "x.rare", "x.rare_times").join(
         words, F.col("rare") == F.col("key")).groupBy(F.col("row").alias("of")).agg(
         F.sum("rare_times").alias("rare_known"), F.sum(F.col("rare_times") * F.log10(F.col("times") + 0.5)).alias("rare_sum"))

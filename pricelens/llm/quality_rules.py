@@ -12,7 +12,8 @@ language where those are few, or of all texts where the language is rare.
 from __future__ import annotations
 
 import os
-from itertools import chain
+from collections import defaultdict
+from itertools import chain, count, islice
 
 import numpy as np
 import xxhash
@@ -77,7 +78,7 @@ class Pieces:
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[bytes, int] = {}
+        self.number: dict[bytes, int] = defaultdict(count().__next__)
         self.tokens, self.start, self.keys = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0, np.int64)
 
     def numbers(self, texts: list[list[bytes]]) -> list[np.ndarray]:
@@ -85,16 +86,16 @@ class Pieces:
         words = list(chain.from_iterable(texts))
         if len(self.number) > CACHED_WORDS:
             self._forget()
-        new = list(set(words) - self.number.keys())
+        known = len(self.number)
+        numbers = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        new = list(islice(reversed(self.number), len(self.number) - known))[::-1]
         if new:
             found = self.model.encode([w.decode("utf-8", "replace") for w in new], num_threads=1)
-            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
             ends = self.start[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
             keys = np.fromiter(map(xxhash.xxh3_64_intdigest, new), np.uint64, len(new)).view(np.int64)
             self.start, self.keys = np.concatenate([self.start, ends]), np.concatenate([self.keys, keys])
             self.tokens = np.concatenate([self.tokens, np.fromiter(chain.from_iterable(found), np.int32)])
-        found = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
-        return np.split(found, np.cumsum([len(t) for t in texts])[:-1]) if texts else []
+        return np.split(numbers, np.cumsum([len(t) for t in texts])[:-1]) if texts else []
 
     def of(self, numbers: np.ndarray) -> np.ndarray:
         """The tokens of the words with these numbers, in order."""

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -14,6 +15,23 @@ from pyspark.sql.types import StructField, StructType
 TEXTS_AT_ONCE = 256
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Python functions that run inside get at most ``rows`` rows at once.
+
+    Spark builds each batch outside its heap and the task holds it whole, so
+    with long rows the batches take much of an executor's memory. No result
+    depends on it, and the session's own setting is put back.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(rows, int(before)) if int(before) > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def with_text_columns(docs: DataFrame, text_col: str, fields: str,
                       start: Callable[[], Callable[[list[bytes | None]], Sequence]],
                       carry: Sequence[str] | None = None) -> DataFrame:

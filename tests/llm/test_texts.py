@@ -5,6 +5,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +60,44 @@ def test_training_covers_whole_texts(monkeypatch):
     assert sorted(found[found >= 0]) == sorted(np.concatenate(texts))
 
 
+def test_tokenized_texts_are_small(spark):
+    rows = [(i, " ".join(f"{i}x{j}" for j in range(500)), "en") for i in range(40)]
+    found = language_model._tokenized(documents(spark, rows), F.lit(True), "text", quality_rules.read_vocabulary(), ["doc_id"])
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    pieces = quality_rules.Pieces(quality_rules.read_vocabulary())
+    subwords = sum(len(pieces.of(own)) + 1 for own in pieces.numbers([text.encode().split() for _, text, _ in rows]))
+    held = found.select("part").mapInArrow(sizes, "size long").agg(F.sum("size")).first()[0]
+    assert 2 * subwords <= held < 2.1 * subwords
+
+
+def test_language_model_takes_few_texts_at_once(spark, monkeypatch):
+    name, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    before, stored = spark.conf.get(name), language_model.stored
+    monkeypatch.setattr(language_model, "stored", lambda df, to: seen.append(int(spark.conf.get(name))) or stored(df, to))
+    language_model.score_texts(documents(spark, ODD), F.lit(True), quality_rules.read_vocabulary())
+    assert len(seen) == 3 and max(seen) <= language_model.COUNTED_AT_ONCE and spark.conf.get(name) == before
+
+
+def test_gradients_follow_the_loss():
+    pick = np.random.default_rng(4)
+    w = {k: v.astype(float) + pick.normal(0, 0.1, v.shape) for k, v in language_model.first_weights().items()}
+    inputs, targets = pick.integers(0, 50, (3, language_model.CONTEXT)), pick.integers(-1, language_model.CLASSES, (3, language_model.STRIDE))
+
+    def loss(w):
+        scores = language_model.forward(w, inputs)[0]
+        logs = scores - np.log(np.exp(scores).sum(-1, keepdims=True))
+        return -np.take_along_axis(logs, targets[..., None], -1)[..., 0][targets >= 0].mean()
+
+    for name, found in language_model.gradients(w, inputs, targets).items():
+        way = pick.normal(size=found.shape)
+        ahead, behind = (loss(w | {name: w[name] + step * way}) for step in (1e-4, -1e-4))
+        assert (found * way).sum() == pytest.approx((ahead - behind) / 2e-4, rel=1e-3, abs=1e-5)
+
+
 def test_subword_probabilities_sum_to_one():
     counts = np.random.default_rng(1).integers(0, 50, 5001)
     vocabulary, weights = language_model.Vocabulary(counts), language_model.first_weights()
